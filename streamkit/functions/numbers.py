@@ -70,10 +70,10 @@ def java_double_string(c: Column | str) -> Column:
     """
     x = _col(c)
     fast = x.cast("string")
-    mantissa = F.regexp_extract(fast, r"^-?([0-9.]+)", 1)
-    sig = F.length(F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), r"^0+", ""))
-    frac = F.regexp_extract(fast, r"\.([0-9]+)", 1)
-    suspicious = (sig > 15) | ((F.length(frac) > 1) & frac.endswith("0"))
+    # Cheap over-approximation of "may not be shortest": more than 15 digits
+    # in total, or a trailing zero that is not the lone ".0".
+    digits = F.length(fast) - F.length(F.translate(fast, "0123456789", ""))
+    suspicious = (digits > 15) | (fast.endswith("0") & ~fast.endswith(".0"))
     finite = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
     return (F.when(x.isNull(), F.lit(None).cast("string"))
             .when(finite & suspicious & (x != 0), _shortest_exact(x))

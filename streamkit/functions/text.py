@@ -23,15 +23,15 @@ def java_split(c: Column | str, pattern: str) -> Column:
     Inner and leading empty strings stay.  A string in which the pattern never
     matches (including the empty string) gives a one-element array holding the
     string itself, and a string made only of separators gives an empty array.
-    Spark's own ``split`` keeps trailing empties even with limit 0, hence this
-    wrapper.
+    Spark's own ``split`` keeps trailing empties even with limit 0, so the
+    trailing separators are stripped first.  No lambda is involved, so the
+    expression stays inside generated code.
     """
-    arr = F.split(_col(c), pattern, -1)
-    n = F.size(arr)
-    # Position, counted from the end, of the last non-empty element (0 if none).
-    from_end = F.array_position(F.reverse(F.transform(arr, lambda x: x != F.lit(""))), True)
-    keep = F.when(from_end == 0, F.lit(0)).otherwise(n - from_end + 1)
-    return F.when(n <= 1, arr).otherwise(F.slice(arr, F.lit(1), keep))
+    s = _col(c)
+    stripped = F.regexp_replace(s, f"(?:{pattern})+$", "")
+    return (F.when(~s.rlike(pattern), F.array(s))
+            .when(stripped == "", F.array().cast("array<string>"))
+            .otherwise(F.split(stripped, pattern, -1)))
 
 
 def utf16_length(c: Column | str) -> Column:

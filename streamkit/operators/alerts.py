@@ -14,7 +14,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,12 +22,13 @@ from streamkit.operators.scan import DEFAULT_BUCKET_ROWS, ordered_scan, range_bu
 
 
 def jump_alerts(df: DataFrame, key: str, order: str, value: str, threshold: float,
-                bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                bucket: Column | None = None) -> DataFrame:
     """Rows whose ``value`` differs from the key's previous row by at least ``threshold``.
 
     Adds ``previous`` and ``current``; a key's first row never alerts.
     """
-    b = range_buckets(df, order, bucket_rows)
+    b = bucket if bucket is not None else range_buckets(df, order, bucket_rows)
     d = ordered_scan(df, [key], [order], b, lags={"previous": value})
     return (d.filter(F.abs(F.col(value) - F.col("previous")) >= F.lit(threshold))
             .withColumn("current", F.col(value)))
@@ -70,7 +71,8 @@ def _fold_runs(pdf: pd.DataFrame, interval: int) -> pd.DataFrame:
 
 
 def rising_alerts(df: DataFrame, key: str, order: str, time_col: str, value: str, interval: int,
-                  runs_per_call: int = 4096, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                  runs_per_call: int = 4096, bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                  bucket: Column | None = None) -> DataFrame:
     """Alert when a key's value has not fallen for ``interval`` time units.
 
     Per key in ``order``: the first row only stores its value.  For each
@@ -87,7 +89,7 @@ def rising_alerts(df: DataFrame, key: str, order: str, time_col: str, value: str
     """
     base = df.select(F.col(key).alias("key"), F.col(order).alias("order"),
                      F.col(time_col).alias("time"), F.col(value).alias("value"))
-    b = range_buckets(base, "order", bucket_rows)
+    b = bucket if bucket is not None else range_buckets(base, "order", bucket_rows)
     prev = ordered_scan(base, ["key"], ["order"], b, lags={"_prev": "value"})
     flagged = prev.withColumn(
         "falls", F.col("_prev").isNull() | (F.col("value") < F.col("_prev")))

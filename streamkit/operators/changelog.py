@@ -15,7 +15,8 @@ from streamkit.operators.scan import DEFAULT_BUCKET_ROWS, ordered_scan, range_bu
 
 
 def retract_changelog(df: DataFrame, key: str, order: str, partials: dict[str, tuple[str, Column | str]],
-                      finish, out: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                      finish, out: str, bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                      bucket: Column | None = None) -> DataFrame:
     """Retract changelog of a running aggregate per key.
 
     ``partials`` are the accumulator fields as running aggregates
@@ -24,7 +25,7 @@ def retract_changelog(df: DataFrame, key: str, order: str, partials: dict[str, t
     the result after k - 1 rows at ``step = 2k - 2``; then ``is_add`` true with
     the result after k rows at ``step = 2k - 1``.
     """
-    b = range_buckets(df, order, bucket_rows)
+    b = bucket if bucket is not None else range_buckets(df, order, bucket_rows)
     running = {f"_now_{n}": spec for n, spec in partials.items()}
     running["_k"] = ("count", F.lit(1))
     before = {f"_was_{n}": spec for n, spec in partials.items()}

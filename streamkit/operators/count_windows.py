@@ -8,28 +8,30 @@ per-key sort, so a hot key spreads over many groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamkit.operators.scan import DEFAULT_BUCKET_ROWS, ordered_scan, range_buckets
 
 
 def number_rows(df: DataFrame, key: str, order: str, out: str = "n",
-                bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                bucket: Column | None = None) -> DataFrame:
     """Number each key's rows 1, 2, 3, ... in ``order``."""
-    b = range_buckets(df, order, bucket_rows)
+    b = bucket if bucket is not None else range_buckets(df, order, bucket_rows)
     return ordered_scan(df, [key], [order], b, running={out: ("count", F.lit(1))})
 
 
 def sliding_count_mean(df: DataFrame, key: str, order: str, value: str, size: int, slide: int,
-                       bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                       bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                       bucket: Column | None = None) -> DataFrame:
     """Every ``slide``-th row of a key, the mean of the last ``size`` rows or fewer.
 
     Fires at ``n = slide, 2 slide, ...``; the window of ``n`` holds rows
     ``max(1, n - size + 1) .. n``, so early windows are partial.  Output:
     key, ``n``, ``avg_<value>``.
     """
-    d = number_rows(df.select(key, order, value), key, order, bucket_rows=bucket_rows)
+    d = number_rows(df.select(key, order, value), key, order, bucket_rows=bucket_rows, bucket=bucket)
     # Row n belongs to the windows ending at multiples of `slide` in [n, n + size - 1].
     first_end = F.ceil(F.col("n") / slide) * slide
     ends = F.sequence(first_end.cast("long"), (F.col("n") + size - 1).cast("long"), F.lit(slide).cast("long"))
@@ -42,13 +44,14 @@ def sliding_count_mean(df: DataFrame, key: str, order: str, value: str, size: in
 
 
 def tumbling_rows(df: DataFrame, key: str, order: str, value: str, size: int,
-                  bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                  bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                  bucket: Column | None = None) -> DataFrame:
     """Consecutive groups of ``size`` rows per key; an incomplete tail emits nothing.
 
     Output: key, group number ``g`` (1-based), ``cnt`` and ``avg_<value>``
     (mean of non-null values).
     """
-    d = number_rows(df.select(key, order, value), key, order, bucket_rows=bucket_rows)
+    d = number_rows(df.select(key, order, value), key, order, bucket_rows=bucket_rows, bucket=bucket)
     g = F.ceil(F.col("n") / size).cast("long")
     agg = (d.groupBy(key, g.alias("g"))
            .agg(F.count(F.lit(1)).alias("cnt"), F.avg(value).alias("avg_" + value)))
@@ -56,13 +59,14 @@ def tumbling_rows(df: DataFrame, key: str, order: str, value: str, size: int,
 
 
 def sliding_rows_full(df: DataFrame, key: str, order: str, value: str, size: int, slide: int,
-                      bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                      bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                      bucket: Column | None = None) -> DataFrame:
     """Windows of ``size`` rows every ``slide`` rows per key; only full windows emit.
 
     A window ends at each ``n >= size`` with ``(n - size) % slide == 0``.
     Output: key, ``n`` (the window's last row), ``cnt`` and ``avg_<value>``.
     """
-    d = number_rows(df.select(key, order, value), key, order, bucket_rows=bucket_rows)
+    d = number_rows(df.select(key, order, value), key, order, bucket_rows=bucket_rows, bucket=bucket)
     # Window ends e with e >= size, (e - size) % slide == 0 and e - size < n <= e.
     k_lo = F.greatest(F.lit(0), F.ceil((F.col("n") - size) / slide))
     k_hi = F.floor((F.col("n") - 1) / slide)

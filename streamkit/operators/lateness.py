@@ -16,7 +16,7 @@ aggregate, which the distributed ordered scan computes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamkit.operators.scan import DEFAULT_BUCKET_ROWS, ordered_scan, range_buckets
@@ -24,7 +24,8 @@ from streamkit.operators.watermark import LATE_OK, ON_TIME
 
 
 def coldest_firings(classified: DataFrame, key: str, order: str, time_col: str, value: str,
-                    bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                    bucket: Column | None = None) -> DataFrame:
     """Coldest row of every firing; ties go to the earliest arrival.
 
     ``classified`` carries ``window_end`` and ``class`` (see
@@ -37,7 +38,7 @@ def coldest_firings(classified: DataFrame, key: str, order: str, time_col: str,
     first = on_time.select(key, "window_end", F.lit(-1).cast("long").alias("fired_by"), F.col("_on").alias("_best"))
 
     late = classified.filter(F.col("class") == LATE_OK).withColumn("_row", best)
-    b = range_buckets(late, order, bucket_rows)
+    b = bucket if bucket is not None else range_buckets(late, order, bucket_rows)
     late_run = ordered_scan(late, [key, "window_end"], [order], b, running={"_late": ("min", "_row")})
     refire = (late_run.join(on_time, [key, "window_end"], "left")
               .select(key, "window_end", F.col(order).alias("fired_by"),

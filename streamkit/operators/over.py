@@ -11,30 +11,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamkit.operators.scan import DEFAULT_BUCKET_ROWS, bucket_width, ordered_scan, range_buckets
+from streamkit.operators.scan import (
+    DEFAULT_BUCKET_ROWS,
+    bucket_width,
+    ordered_scan,
+    range_buckets,
+    width_from_range,
+)
 
 
 def over_unbounded(df: DataFrame, key: str, time_col: str, value: str,
-                   bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                   bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                   bucket: Column | None = None) -> DataFrame:
     """Count of rows and mean of non-null ``value`` over the key's rows with time <= this row's."""
-    b = range_buckets(df, time_col, bucket_rows)
+    b = bucket if bucket is not None else range_buckets(df, time_col, bucket_rows)
     d = ordered_scan(df, [key], [time_col], b, peers=True, running={
         "cnt": ("count", F.lit(1)), "_s": ("sum", value), "_c": ("count", value)})
     return d.withColumn("avg_" + value, F.col("_s") / F.col("_c")).drop("_s", "_c")
 
 
 def over_range(df: DataFrame, key: str, time_col: str, value: str, preceding: int,
-               round_places: int | None = None, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+               round_places: int | None = None, bucket_rows: int = DEFAULT_BUCKET_ROWS,
+               time_range: tuple | None = None) -> DataFrame:
     """Count and mean over the key's rows with time in ``[t - preceding, t]`` (both ends, peers in).
 
     With ``round_places`` the mean is computed exactly in decimal arithmetic
     and rounded half up, as SQL ``ROUND`` does.  Time buckets hold about
-    ``bucket_rows`` rows of the whole table and are wider than the frame.
+    ``bucket_rows`` rows of the whole table and are wider than the frame;
+    ``time_range`` (min, max, count of the time column) spares the pass that
+    measures it.
     """
-    lo, width = bucket_width(df, time_col, bucket_rows, min_width=preceding + 1)
+    if time_range is not None:
+        lo, width = width_from_range(time_range, bucket_rows, min_width=preceding + 1)
+    else:
+        lo, width = bucket_width(df, time_col, bucket_rows, min_width=preceding + 1)
     t = F.col(time_col) - F.lit(lo)
     bucket = F.floor(t / width).cast("long")
     d = df.withColumn("_b", bucket).withColumn("_ctx", F.lit(False))
@@ -53,13 +66,14 @@ def over_range(df: DataFrame, key: str, time_col: str, value: str, preceding: in
 
 
 def over_rows(df: DataFrame, key: str, order: list[str], value: str, preceding: int, carry: list[str],
-              bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+              bucket_rows: int = DEFAULT_BUCKET_ROWS,
+              bucket: Column | None = None) -> DataFrame:
     """Count and mean of non-null ``value`` over each row and up to ``preceding`` rows before it.
 
     Rows are ordered per key by ``order`` (first column numeric).  Output:
     key, the ``carry`` columns of the row, ``cnt`` and ``avg_<value>``.
     """
-    b = range_buckets(df, order[0], bucket_rows)
+    b = bucket if bucket is not None else range_buckets(df, order[0], bucket_rows)
     numbered = ordered_scan(df, [key], order, b, running={"_n": ("count", F.lit(1))})
     frames = F.sequence(F.col("_n"), F.col("_n") + preceding)
     me = F.struct(F.col("_n").alias("n"), *[F.col(c).alias(c) for c in carry])

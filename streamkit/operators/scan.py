@@ -59,13 +59,40 @@ def bucket_width(df: DataFrame, order: Column | str, bucket_rows: int = DEFAULT_
                  min_width: int = 1) -> tuple[int, int]:
     """``(origin, width)`` of equal-width ranges of ``order`` holding about ``bucket_rows`` rows."""
     o = _as_col(order)
-    lo, hi, n = df.select(o.alias("_o")).agg(F.min("_o"), F.max("_o"), F.count("_o")).first()
-    if not n:
+    rng = tuple(df.select(o.alias("_o")).agg(F.min("_o"), F.max("_o"), F.count("_o")).first())
+    return width_from_range(rng, bucket_rows, min_width)
+
+
+def column_ranges(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[int, int, int]]:
+    """``{col: (min, max, count)}`` for numeric columns, from one pass over just those columns.
+
+    Jobs take the ranges once from their base table and derive every
+    bucketing of the query from them, so the bucketing never re-runs the
+    query's own upstream work.  Counts from the base table are an upper bound
+    for any filtered or derived table, which only makes buckets smaller.
+    """
+    aggs = []
+    for c in cols:
+        aggs += [F.min(c), F.max(c), F.count(c)]
+    row = df.agg(*aggs).first()
+    return {c: (row[3 * i], row[3 * i + 1], row[3 * i + 2]) for i, c in enumerate(cols)}
+
+
+def width_from_range(rng: tuple, bucket_rows: int = DEFAULT_BUCKET_ROWS, min_width: int = 1) -> tuple[int, int]:
+    """``(origin, width)`` for a ``(min, max, count)`` range."""
+    lo, hi, n = rng
+    if not n or lo is None:
         return 0, max(1, min_width)
     buckets = max(1, math.ceil(n / max(1, bucket_rows)))
     return int(lo), max(min_width, math.ceil((int(hi) - int(lo) + 1) / buckets))
 
 
+def buckets_from_range(order: Column | str, rng: tuple, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Column:
+    """Bucket expression for ``order`` from a precomputed ``(min, max, count)`` range."""
+    lo, width = width_from_range(rng, bucket_rows)
+    return F.floor((_as_col(order) - F.lit(lo)) / F.lit(width)).cast("long")
+
+
 def fixed_buckets(order: Column | str, width: int) -> Column:
     """Bucket expression with a fixed width of ``width`` order units."""
     return F.floor(_as_col(order) / F.lit(int(width))).cast("long")

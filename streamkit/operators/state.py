@@ -10,16 +10,17 @@ the final per-key step, so a hot key contributes ``k`` rows per bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamkit.operators.scan import DEFAULT_BUCKET_ROWS, range_buckets
 
 
 def last_k_per_key(df: DataFrame, key: str, order: str, value: str, k: int, out: str,
-                   bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                   bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                   bucket: Column | None = None) -> DataFrame:
     """``(key, out)`` with ``out`` the last ``k`` values in ``order``, oldest first."""
-    b = range_buckets(df, order, bucket_rows)
+    b = bucket if bucket is not None else range_buckets(df, order, bucket_rows)
     w = Window.partitionBy(key, "_b").orderBy(F.desc(order))
     cands = (df.withColumn("_b", b).withColumn("_r", F.row_number().over(w))
              .filter(F.col("_r") <= k))
@@ -30,7 +31,8 @@ def last_k_per_key(df: DataFrame, key: str, order: str, value: str, k: int, out:
 
 
 def keyed_state_snapshot(df: DataFrame, key: str, order: str, value: str, threshold: float = 16.0,
-                         recent: int = 5, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                         recent: int = 5, bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                         bucket: Column | None = None) -> DataFrame:
     """Per key: value state (count, last value), list state (recent values) and map state (route counts)."""
     summary = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("reading_count"),
@@ -38,7 +40,7 @@ def keyed_state_snapshot(df: DataFrame, key: str, order: str, value: str, thresh
         F.sum(F.when(F.col(value) > threshold, 1).otherwise(0)).alias("_high"),
         F.sum(F.when(F.col(value) <= threshold, 1).otherwise(0)).alias("_low"),
     )
-    lists = last_k_per_key(df, key, order, value, recent, "recent_temperatures", bucket_rows)
+    lists = last_k_per_key(df, key, order, value, recent, "recent_temperatures", bucket_rows, bucket)
     return (summary.join(lists, key, "left")
             .withColumn("route_counts", F.create_map(F.lit("High"), F.col("_high").cast("long"),
                                                      F.lit("Low"), F.col("_low").cast("long")))

@@ -21,33 +21,37 @@ DROPPED = "dropped"
 
 
 def with_max_before(df: DataFrame, *, order: str = "seq", time: str = "ts", out: str = "max_before",
-                    bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                    bucket: Column | None = None) -> DataFrame:
     """Add the highest ``time`` among strictly earlier arrivals (null for the first row)."""
-    bucket = range_buckets(df, order, bucket_rows)
-    return ordered_scan(df, [], [order], bucket, running_before={out: ("max", time)})
+    b = bucket if bucket is not None else range_buckets(df, order, bucket_rows)
+    return ordered_scan(df, [], [order], b, running_before={out: ("max", time)})
 
 
 def with_max_through(df: DataFrame, *, order: str = "seq", time: str = "ts", out: str = "max_through",
-                     bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                     bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                     bucket: Column | None = None) -> DataFrame:
     """Add the highest ``time`` among arrivals up to and including this row."""
-    bucket = range_buckets(df, order, bucket_rows)
-    return ordered_scan(df, [], [order], bucket, running={out: ("max", time)})
+    b = bucket if bucket is not None else range_buckets(df, order, bucket_rows)
+    return ordered_scan(df, [], [order], b, running={out: ("max", time)})
 
 
 def with_watermark_before(df: DataFrame, delay: int, *, order: str = "seq", time: str = "ts",
-                          out: str = "wm", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                          out: str = "wm", bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                          bucket: Column | None = None) -> DataFrame:
     """The watermark a row meets on arrival: max event time of earlier rows minus ``delay``.
 
     Null for the very first row, which therefore never counts as late.
     """
-    d = with_max_before(df, order=order, time=time, out="_mb", bucket_rows=bucket_rows)
+    d = with_max_before(df, order=order, time=time, out="_mb", bucket_rows=bucket_rows, bucket=bucket)
     return d.withColumn(out, F.col("_mb") - F.lit(delay)).drop("_mb")
 
 
 def with_watermark_after(df: DataFrame, delay: int, *, order: str = "seq", time: str = "ts",
-                         out: str = "watermark", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                         out: str = "watermark", bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                         bucket: Column | None = None) -> DataFrame:
     """The watermark right after a row arrives (it never decreases in arrival order)."""
-    d = with_max_through(df, order=order, time=time, out="_mt", bucket_rows=bucket_rows)
+    d = with_max_through(df, order=order, time=time, out="_mt", bucket_rows=bucket_rows, bucket=bucket)
     return d.withColumn(out, F.col("_mt") - F.lit(delay)).drop("_mt")
 
 
@@ -60,9 +64,10 @@ def lateness_class(wm: Column, window_end: Column, lateness: int) -> Column:
 
 def classify_lateness(df: DataFrame, size: int, delay: int, lateness: int, *,
                       order: str = "seq", time: str = "ts",
-                      bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                      bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                      bucket: Column | None = None) -> DataFrame:
     """Add ``wm``, ``window_end`` (epoch seconds) and ``class`` for tumbling windows of ``size``."""
-    d = with_watermark_before(df, delay, order=order, time=time, bucket_rows=bucket_rows)
+    d = with_watermark_before(df, delay, order=order, time=time, bucket_rows=bucket_rows, bucket=bucket)
     d = d.withColumn("window_end", window_end_seconds(time, size))
     return d.withColumn("class", lateness_class(F.col("wm"), F.col("window_end"), lateness))
 

@@ -21,7 +21,15 @@ from streamkit.operators.watermark import (
     with_watermark_after,
     with_watermark_before,
 )
-from streamkit.plans.common import ALLOWED_LATENESS, WATERMARK_DELAY, WINDOW_SECONDS, readings
+from streamkit.plans.common import (
+    ALLOWED_LATENESS,
+    WATERMARK_DELAY,
+    WINDOW_SECONDS,
+    reading_ranges,
+    readings,
+    seq_buckets,
+    ts_buckets,
+)
 
 
 def watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +59,10 @@ WHERE ts < max_before
 """
 
 
-def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
+def _classified(spark: SparkSession, data_dir: str, ranges: dict | None = None) -> DataFrame:
+    ranges = ranges or reading_ranges(spark, data_dir)
     r = readings(spark, data_dir, with_temperature=True)
-    return classify_lateness(r, WINDOW_SECONDS, WATERMARK_DELAY, ALLOWED_LATENESS)
+    return classify_lateness(r, WINDOW_SECONDS, WATERMARK_DELAY, ALLOWED_LATENESS, bucket=seq_buckets(ranges))
 
 
 def late_row_classification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +112,8 @@ FROM c WHERE class = 'on_time' GROUP BY sensor_id, window_end
 
 
 def _time_window_counts(spark: SparkSession, data_dir: str, size: int, slide: int | None) -> DataFrame:
-    r = with_watermark_before(readings(spark, data_dir), WATERMARK_DELAY)
+    ranges = reading_ranges(spark, data_dir)
+    r = with_watermark_before(readings(spark, data_dir), WATERMARK_DELAY, bucket=seq_buckets(ranges))
     r = r.withColumn("rt", F.timestamp_seconds("ts"))
     counts = F.col("wm").isNull() | (F.col("wm") < F.unix_seconds(F.col("window.end")))
     agg = windowed_aggregate(r, "sensor_id", "rt", size,
@@ -146,9 +156,10 @@ GROUP BY sensor_id, e
 
 def group_session_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time sessions with a 2 s gap per sensor: bounds, count and mean temperature."""
-    r = with_watermark_before(readings(spark, data_dir), WATERMARK_DELAY)
+    ranges = reading_ranges(spark, data_dir)
+    r = with_watermark_before(readings(spark, data_dir), WATERMARK_DELAY, bucket=seq_buckets(ranges))
     counted = r.filter(F.col("wm").isNull() | (F.col("wm") < F.col("ts") + 2))
-    s = session_windows(counted, "sensor_id", "ts", 2, "temperature")
+    s = session_windows(counted, "sensor_id", "ts", 2, "temperature", bucket=ts_buckets(ranges))
     return s.select("sensor_id",
                     F.timestamp_seconds("session_start").alias("window_start"),
                     F.timestamp_seconds(F.col("session_last") + 2).alias("window_end"),
@@ -181,7 +192,9 @@ FROM c WHERE class <> 'dropped' GROUP BY sensor_id, window_end
 
 def coldest_per_window_with_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coldest reading of every firing of 15 s event-time windows with 60 s allowed lateness."""
-    return coldest_firings(_classified(spark, data_dir), "sensor_id", "seq", "ts", "temperature")
+    ranges = reading_ranges(spark, data_dir)
+    return coldest_firings(_classified(spark, data_dir, ranges), "sensor_id", "seq", "ts", "temperature",
+                           bucket=seq_buckets(ranges))
 
 
 COLDEST_PER_FIRING_SQL = _CLASSIFIED_CTE + """

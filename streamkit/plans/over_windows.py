@@ -11,18 +11,20 @@ from pyspark.sql import functions as F
 
 from streamkit.operators.over import over_range, over_rows, over_unbounded
 from streamkit.operators.watermark import with_watermark_before
-from streamkit.plans.common import WATERMARK_DELAY, readings
+from streamkit.plans.common import WATERMARK_DELAY, reading_ranges, readings, seq_buckets, ts_buckets
 
 
-def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
+def _kept(spark: SparkSession, data_dir: str, ranges: dict) -> DataFrame:
     r = with_watermark_before(readings(spark, data_dir).select("seq", "sensor_id", "ts", "temperature"),
-                              WATERMARK_DELAY)
+                              WATERMARK_DELAY, bucket=seq_buckets(ranges))
     return r.filter(F.col("wm").isNull() | (F.col("ts") > F.col("wm"))).drop("wm")
 
 
 def over_range_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading: count and mean (rounded half up to 0.1) over the sensor's last 2 s, plus the time of day."""
-    d = over_range(_kept(spark, data_dir), "sensor_id", "ts", "temperature", 2, round_places=1)
+    ranges = reading_ranges(spark, data_dir)
+    d = over_range(_kept(spark, data_dir, ranges), "sensor_id", "ts", "temperature", 2, round_places=1,
+                   time_range=ranges["ts"])
     return d.select("seq", "sensor_id", "ts", "cnt", F.col("avg_temperature").alias("avg_temp"),
                     F.date_format(F.current_timestamp(), "HH:mm:ss").alias("now_time"))
 
@@ -46,7 +48,9 @@ WINDOW w AS (PARTITION BY sensor_id ORDER BY ts RANGE BETWEEN 2 PRECEDING AND CU
 
 def over_rows_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading: count and mean over it and the sensor's 2 previous readings in (ts, seq) order."""
-    d = over_rows(_kept(spark, data_dir), "sensor_id", ["ts", "seq"], "temperature", 2, carry=["seq", "ts"])
+    ranges = reading_ranges(spark, data_dir)
+    d = over_rows(_kept(spark, data_dir, ranges), "sensor_id", ["ts", "seq"], "temperature", 2,
+                  carry=["seq", "ts"], bucket=ts_buckets(ranges))
     return d.select("seq", "sensor_id", "ts", "cnt", F.col("avg_temperature").alias("avg_temp"))
 
 
@@ -59,7 +63,8 @@ WINDOW w AS (PARTITION BY sensor_id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AN
 
 def over_unbounded_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading: count and mean over all the sensor's readings with event time up to its own."""
-    d = over_unbounded(_kept(spark, data_dir), "sensor_id", "ts", "temperature")
+    ranges = reading_ranges(spark, data_dir)
+    d = over_unbounded(_kept(spark, data_dir, ranges), "sensor_id", "ts", "temperature", bucket=ts_buckets(ranges))
     return d.select("seq", "sensor_id", "ts", "cnt", F.col("avg_temperature").alias("avg_temp"))
 
 
