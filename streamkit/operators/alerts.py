@@ -66,8 +66,11 @@ def _fold_runs(pdf: pd.DataFrame, interval: int) -> pd.DataFrame:
             armed, deadline = t, t + interval
     if deadline is not None:
         out_k.append(keys[-1]); out_a.append(armed); out_f.append(deadline)
-    return pd.DataFrame({"sensor_id": out_k, "armed_at": out_a, "fired_at": out_f},
-                        columns=["sensor_id", "armed_at", "fired_at"])
+    return pd.DataFrame({
+        "sensor_id": pd.Series(out_k, dtype="string"),
+        "armed_at": pd.Series(out_a, dtype="int64"),
+        "fired_at": pd.Series(out_f, dtype="int64"),
+    })
 
 
 def rising_alerts(df: DataFrame, key: str, order: str, time_col: str, value: str, interval: int,
