@@ -1,0 +1,48 @@
+"""Keyed running state on streams with ``applyInPandasWithState``.
+
+Spark's streaming aggregations emit one row per key per micro-batch; a
+per-record trace ("the count so far at each reading") needs the state
+function.  Rows of a key within a batch are sorted by the arrival column
+before folding, and batches are processed in order, so the trace equals the
+table form.  State lives in the checkpoint and survives restarts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from streamkit.streaming.batches import batch_writer
+
+
+def _running_count(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    count = state.get[0] if state.exists else 0
+    batch = pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
+    cnt = count + pd.RangeIndex(1, len(batch) + 1).to_numpy()
+    state.update((int(count + len(batch)),))
+    yield pd.DataFrame({"seq": batch["seq"].astype("int64").to_numpy(),
+                        "sensor_id": batch["sensor_id"].astype(str).to_numpy(),
+                        "cnt": cnt.astype("int64")})
+
+
+def running_count_stream(stream: DataFrame, key: str = "sensor_id", order: str = "seq") -> DataFrame:
+    """Per record, the number of records of its key so far (``seq``, ``sensor_id``, ``cnt``)."""
+    src = stream.select(stream[order].alias("seq"), stream[key].alias("sensor_id"))
+    return src.groupBy("sensor_id").applyInPandasWithState(
+        _running_count,
+        outputStructType="seq long, sensor_id string, cnt long",
+        stateStructType="count long",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
+
+def run_running_count(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint: str,
+                      key: str = "sensor_id", order: str = "seq") -> None:
+    """Write the running-count trace of ``stream`` idempotently per batch (available-now trigger)."""
+    q = (running_count_stream(stream, key, order).writeStream.foreachBatch(batch_writer(out_dir))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
