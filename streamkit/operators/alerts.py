@@ -97,7 +97,8 @@ def rising_alerts(df: DataFrame, key: str, order: str, time_col: str, value: str
     flagged = prev.withColumn(
         "falls", F.col("_prev").isNull() | (F.col("value") < F.col("_prev")))
     numbered = ordered_scan(flagged, ["key"], ["order"], b,
-                            running_before={"run": ("count", F.when(F.col("falls"), F.lit(1)))})
+                            running_before={"run": ("count", F.when(F.col("falls"), F.lit(1)))},
+                            shared_shuffle=True)
     blocks = numbered.select("key", "order", "time", "falls", "run",
                              F.floor(F.col("run") / runs_per_call).alias("_block"))
     return blocks.groupBy("key", "_block").applyInPandas(

@@ -25,10 +25,10 @@ from streamkit.operators.scan import (
 
 def over_unbounded(df: DataFrame, key: str, time_col: str, value: str,
                    bucket_rows: int = DEFAULT_BUCKET_ROWS,
-                   bucket: Column | None = None) -> DataFrame:
+                   bucket: Column | None = None, shared_shuffle: bool = False) -> DataFrame:
     """Count of rows and mean of non-null ``value`` over the key's rows with time <= this row's."""
     b = bucket if bucket is not None else range_buckets(df, time_col, bucket_rows)
-    d = ordered_scan(df, [key], [time_col], b, peers=True, running={
+    d = ordered_scan(df, [key], [time_col], b, peers=True, shared_shuffle=shared_shuffle, running={
         "cnt": ("count", F.lit(1)), "_s": ("sum", value), "_c": ("count", value)})
     return d.withColumn("avg_" + value, F.col("_s") / F.col("_c")).drop("_s", "_c")
 
@@ -67,14 +67,15 @@ def over_range(df: DataFrame, key: str, time_col: str, value: str, preceding: in
 
 def over_rows(df: DataFrame, key: str, order: list[str], value: str, preceding: int, carry: list[str],
               bucket_rows: int = DEFAULT_BUCKET_ROWS,
-              bucket: Column | None = None) -> DataFrame:
+              bucket: Column | None = None, shared_shuffle: bool = False) -> DataFrame:
     """Count and mean of non-null ``value`` over each row and up to ``preceding`` rows before it.
 
     Rows are ordered per key by ``order`` (first column numeric).  Output:
     key, the ``carry`` columns of the row, ``cnt`` and ``avg_<value>``.
     """
     b = bucket if bucket is not None else range_buckets(df, order[0], bucket_rows)
-    numbered = ordered_scan(df, [key], order, b, running={"_n": ("count", F.lit(1))})
+    numbered = ordered_scan(df, [key], order, b, running={"_n": ("count", F.lit(1))},
+                            shared_shuffle=shared_shuffle)
     frames = F.sequence(F.col("_n"), F.col("_n") + preceding)
     me = F.struct(F.col("_n").alias("n"), *[F.col(c).alias(c) for c in carry])
     agg = (numbered.select(key, value, F.explode(frames).alias("_e"), me.alias("_me"))

@@ -18,7 +18,7 @@ count and works in two levels:
    window inside each ``(key, bucket)``, combined with the carry.
 
 The join and the in-bucket window share one hash partitioning on
-``(key, bucket)``, so the data is shuffled once, and no task sorts more than
+``(key, bucket)``, so the rows are shuffled once, and no task sorts more than
 one bucket.  For a global scan the carry table has one row per bucket, a size
 fixed by the bucket count, and is broadcast.
 """
@@ -119,6 +119,7 @@ def ordered_scan(
     running_before: Mapping[str, tuple[str, Column | str]] | None = None,
     lags: Mapping[str, Column | str] | None = None,
     peers: bool = False,
+    shared_shuffle: bool = False,
 ) -> DataFrame:
     """Add running aggregates and previous-row values per key in ``order``.
 
@@ -134,6 +135,13 @@ def ordered_scan(
       null for the first row.
     * ``peers``: when true, ``running`` uses a range frame, so rows equal in
       ``order`` (a single column) see each other.  Peers share a bucket.
+    * ``shared_shuffle``: when the input is itself costly (the output of
+      another scan, a join or an aggregation), shuffle it once on
+      ``(key, bucket)`` and let the per-bucket aggregate and the final window
+      share that exchange, so the upstream runs once.  For a plain table scan
+      the default reads the input twice instead: once for a map-side
+      combined per-bucket aggregate and once for the main shuffle, which
+      moves less data than reading the shuffled rows twice.
     """
     keys = list(keys)
     order = list(order)
@@ -144,6 +152,11 @@ def ordered_scan(
     specs += [(out, fn, _as_col(c), True) for out, (fn, c) in running_before.items()]
 
     d = df.withColumn(_BUCKET, bucket)
+    if shared_shuffle:
+        # One shuffle on (key, bucket) feeds both the per-bucket aggregate and
+        # the final window; the identical exchange under both branches is
+        # reused, so the upstream is computed once.
+        d = d.repartition(*[F.col(k) for k in keys], F.col(_BUCKET))
     part_aggs = []
     for i, (_, fn, c, _) in enumerate(specs):
         part_aggs.append(_AGG[fn](c).alias(f"_p{i}"))

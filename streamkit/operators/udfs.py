@@ -54,8 +54,12 @@ def split_with_lengths(c: Column | str, sep_regex: str) -> Column:
 
 
 def split_lateral(df: DataFrame, c: str, sep_regex: str) -> DataFrame:
-    """Lateral inner join with the split table function: one row per (row, token)."""
-    return df.select("*", F.inline(split_with_lengths(c, sep_regex)))
+    """Lateral inner join with the split table function: one row per (row, token).
+
+    A row whose split is empty produces no row, as an inner lateral join does.
+    """
+    exploded = df.select("*", F.posexplode(java_split(c, sep_regex)).alias("pos", "token"))
+    return exploded.withColumn("len", utf16_length("token"))
 
 
 def register_split_udtf(spark: SparkSession, name: str = "split_tokens") -> str:

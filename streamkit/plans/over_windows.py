@@ -50,7 +50,7 @@ def over_rows_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading: count and mean over it and the sensor's 2 previous readings in (ts, seq) order."""
     ranges = reading_ranges(spark, data_dir)
     d = over_rows(_kept(spark, data_dir, ranges), "sensor_id", ["ts", "seq"], "temperature", 2,
-                  carry=["seq", "ts"], bucket=ts_buckets(ranges))
+                  carry=["seq", "ts"], bucket=ts_buckets(ranges), shared_shuffle=True)
     return d.select("seq", "sensor_id", "ts", "cnt", F.col("avg_temperature").alias("avg_temp"))
 
 
@@ -64,7 +64,8 @@ WINDOW w AS (PARTITION BY sensor_id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AN
 def over_unbounded_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading: count and mean over all the sensor's readings with event time up to its own."""
     ranges = reading_ranges(spark, data_dir)
-    d = over_unbounded(_kept(spark, data_dir, ranges), "sensor_id", "ts", "temperature", bucket=ts_buckets(ranges))
+    d = over_unbounded(_kept(spark, data_dir, ranges), "sensor_id", "ts", "temperature", bucket=ts_buckets(ranges),
+                       shared_shuffle=True)
     return d.select("seq", "sensor_id", "ts", "cnt", F.col("avg_temperature").alias("avg_temp"))
 
 
