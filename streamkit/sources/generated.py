@@ -1,0 +1,64 @@
+"""Seeded, distributed sensor readings: random walks per sensor.
+
+Each sensor starts near a mean temperature and moves by a normally
+distributed step every tick.  The steps come from a hash of
+``(seed, sensor, tick)``, so any task can produce any row and a rerun gives
+the same table; the walk itself is a running sum per sensor from the
+distributed ordered scan.  Row count is sensors times ticks, spread over
+``spark.range``.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from streamkit.operators.scan import DEFAULT_BUCKET_ROWS, ordered_scan
+
+#: Starting temperatures are drawn around 60 with standard deviation 20; each
+#: tick adds a step with standard deviation 1.
+START_MEAN = 60.0
+START_SD = 20.0
+STEP_SD = 1.0
+
+
+def _uniform(seed: int, *cols: Column) -> Column:
+    """A uniform value in (0, 1) from a 64-bit hash of the seed and columns."""
+    h = F.xxhash64(F.lit(seed), *cols)
+    return (F.pmod(h, F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
+
+
+def _normal(seed: int, *cols: Column) -> Column:
+    """A standard normal value (Box-Muller) from two hashed uniforms."""
+    u1 = _uniform(seed, *cols, F.lit(1))
+    u2 = _uniform(seed, *cols, F.lit(2))
+    return F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * math.pi * u2)
+
+
+def generated_readings(spark: SparkSession, sensors: DataFrame, start_ms: int, ticks: int, interval_ms: int,
+                       seed: int = 42, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """``(seq, sensor_id, ts, temperature)`` for every sensor of ``sensors`` (column ``sensor_id``) and tick.
+
+    ``ts`` is in milliseconds, ``start_ms + tick * interval_ms``; ``seq``
+    orders rows by tick, then sensor.
+    """
+    ids = sensors.select("sensor_id").distinct()
+    # The sensor set is small next to the readings; numbering it is one narrow window.
+    ranked = ids.withColumn("_k", F.row_number().over(Window.orderBy("sensor_id")) - 1)
+    n_sensors = int(ranked.agg(F.count(F.lit(1))).first()[0])
+    if n_sensors == 0:
+        return spark.createDataFrame([], "seq long, sensor_id string, ts long, temperature double")
+    grid = spark.range(0, n_sensors * int(ticks)).select(
+        (F.col("id") % n_sensors).alias("_k"), F.floor(F.col("id") / n_sensors).cast("long").alias("tick"))
+    rows = grid.join(ranked, "_k")
+    start = F.lit(START_MEAN) + F.lit(START_SD) * _normal(seed, F.col("sensor_id"), F.lit(-1))
+    step = F.when(F.col("tick") == 0, start).otherwise(F.lit(STEP_SD) * _normal(seed, F.col("sensor_id"), F.col("tick")))
+    walk = rows.withColumn("_step", step)
+    ticks_per_bucket = max(1, bucket_rows // n_sensors)
+    bucket = F.floor(F.col("tick") / F.lit(ticks_per_bucket)).cast("long")
+    summed = ordered_scan(walk, ["sensor_id"], ["tick"], bucket, running={"temperature": ("sum", "_step")})
+    return summed.select((F.col("tick") * n_sensors + F.col("_k")).alias("seq"), "sensor_id",
+                         (F.lit(start_ms) + F.col("tick") * interval_ms).alias("ts"),
+                         F.round("temperature", 1).alias("temperature"))
