@@ -9,9 +9,9 @@ side output).  Given the lateness class of every row, the firings are:
 * one firing per ``late_ok`` row, ``fired_by`` = its arrival number, over the
   on-time rows plus the late rows that arrived up to it.
 
-For an associative measure (the coldest row here) both kinds come from one
-running aggregate per window in arrival order, which the distributed ordered
-scan computes.
+For an associative measure (the coldest row here) the second kind is the
+on-time aggregate combined with a running aggregate over the window's late
+rows, which the distributed ordered scan computes.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamkit.operators.scan import DEFAULT_BUCKET_ROWS, ordered_scan, range_buckets
-from streamkit.operators.watermark import DROPPED, LATE_OK, ON_TIME
+from streamkit.operators.watermark import LATE_OK, ON_TIME
 
 
 def coldest_firings(classified: DataFrame, key: str, order: str, time_col: str, value: str,
@@ -32,22 +32,23 @@ def coldest_firings(classified: DataFrame, key: str, order: str, time_col: str,
     :func:`streamkit.operators.watermark.classify_lateness`).  Output: key,
     window_end, fired_by, order, time and value columns of the chosen row.
 
-    The watermark never decreases in arrival order, so all on-time rows of a
-    window arrive before any of its late rows.  One running minimum over the
-    window's counted rows in arrival order is therefore, at each late row,
-    exactly the coldest of the on-time rows plus the late rows so far; the
-    first firing is the minimum over the on-time rows.
+    The on-time aggregate is an ordinary grouped minimum.  The watermark
+    never decreases in arrival order, so every late row of a window arrives
+    after all its on-time rows: a re-firing is the on-time minimum combined
+    with the running minimum over the window's late rows, which are few, so
+    only they go through the ordered scan.
     """
     best = F.struct(F.col(value).alias("v"), F.col(order).alias("o"), F.col(time_col).alias("t"))
-    counted = classified.filter(F.col("class") != DROPPED).withColumn("_row", best)
-    b = bucket if bucket is not None else range_buckets(counted, order, bucket_rows)
-    run = ordered_scan(counted, [key, "window_end"], [order], b, running={"_best": ("min", "_row")},
-                       shared_shuffle=True)
-    refire = (run.filter(F.col("class") == LATE_OK)
-              .select(key, "window_end", F.col(order).alias("fired_by"), "_best"))
-    first = (run.filter(F.col("class") == ON_TIME).groupBy(key, "window_end")
-             .agg(F.min("_row").alias("_best"))
-             .select(key, "window_end", F.lit(-1).cast("long").alias("fired_by"), "_best"))
+    on_time = (classified.filter(F.col("class") == ON_TIME)
+               .groupBy(key, "window_end").agg(F.min(best).alias("_on")))
+    first = on_time.select(key, "window_end", F.lit(-1).cast("long").alias("fired_by"), F.col("_on").alias("_best"))
+    late = classified.filter(F.col("class") == LATE_OK).withColumn("_row", best)
+    b = bucket if bucket is not None else range_buckets(late, order, bucket_rows)
+    late_run = ordered_scan(late, [key, "window_end"], [order], b, running={"_late": ("min", "_row")},
+                            shared_shuffle=True)
+    refire = (late_run.join(on_time, [key, "window_end"], "left")
+              .select(key, "window_end", F.col(order).alias("fired_by"),
+                      F.least(F.col("_on"), F.col("_late")).alias("_best")))
     fired = first.unionByName(refire)
     return fired.select(key, "window_end", "fired_by",
                         F.col("_best.o").alias(order), F.col("_best.t").alias(time_col),
