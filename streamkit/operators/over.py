@@ -72,14 +72,49 @@ def over_rows(df: DataFrame, key: str, order: list[str], value: str, preceding:
 
     Rows are ordered per key by ``order`` (first column numeric).  Output:
     key, the ``carry`` columns of the row, ``cnt`` and ``avg_<value>``.
+
+    Rows are shuffled once on ``(key, bucket of order[0])`` and the frame is
+    an ordinary row window inside each bucket.  Only a bucket's first
+    ``preceding`` rows reach back into earlier buckets; for them a small
+    per-bucket table supplies the key's last ``preceding`` rows before the
+    bucket (taken from at most ``preceding`` earlier non-empty buckets).
     """
+    k = int(preceding)
     b = bucket if bucket is not None else range_buckets(df, order[0], bucket_rows)
-    numbered = ordered_scan(df, [key], order, b, running={"_n": ("count", F.lit(1))},
-                            shared_shuffle=shared_shuffle)
-    frames = F.sequence(F.col("_n"), F.col("_n") + preceding)
-    me = F.struct(F.col("_n").alias("n"), *[F.col(c).alias(c) for c in carry])
-    agg = (numbered.select(key, value, F.explode(frames).alias("_e"), me.alias("_me"))
-           .groupBy(key, "_e")
-           .agg(F.count(F.lit(1)).alias("cnt"), F.avg(value).alias("avg_" + value), F.max("_me").alias("_last")))
-    own = agg.filter(F.col("_last.n") == F.col("_e"))
-    return own.select(key, *[F.col("_last." + c).alias(c) for c in carry], "cnt", "avg_" + value)
+    d = df.withColumn("_b", b)
+    if shared_shuffle:
+        d = d.repartition(key, "_b")
+    w = Window.partitionBy(key, "_b").orderBy(*order)
+    frame = w.rowsBetween(-k, 0)
+    v = F.col(value)
+    d = d.withColumns({
+        "_p": F.row_number().over(w),
+        "_in_cnt": F.count(F.lit(1)).over(frame),
+        "_in_sum": F.sum(v).over(frame),
+        "_in_nn": F.count(v).over(frame),
+        "_from_end": F.row_number().over(Window.partitionBy(key, "_b").orderBy(*[F.desc(o) for o in order])),
+    })
+    row = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], v.alias("v"))
+    tails = (d.filter(F.col("_from_end") <= k).groupBy(key, "_b")
+             .agg(F.sort_array(F.collect_list(row)).alias("_tail")))
+    wk = Window.partitionBy(key).orderBy("_b")
+    empty = F.array().cast(tails.schema["_tail"].dataType)
+    before = F.concat(*[F.coalesce(F.lag("_tail", i).over(wk), empty) for i in range(k, 0, -1)])
+    tails = tails.select(key, "_b", before.alias("_before"))
+    tails = tails.select(key, "_b", F.slice("_before", F.greatest(F.size("_before") - k + 1, F.lit(1)), k)
+                         .alias("_before"))
+    joined = d.join(tails, [key, "_b"])
+    need = F.least(F.lit(k + 1) - F.col("_p"), F.size("_before"))
+    borrowed = F.slice("_before", F.size("_before") - need + 1, need)
+    add_sum = F.aggregate(borrowed, F.lit(None).cast("double"),
+                          lambda acc, x: F.when(x["v"].isNull(), acc).otherwise(F.coalesce(acc, F.lit(0.0)) + x["v"]))
+    add_nn = F.size(F.filter(borrowed, lambda x: x["v"].isNotNull()))
+    early = (F.col("_p") <= k) & (F.size("_before") > 0)
+    cnt = F.when(early, F.col("_in_cnt") + need).otherwise(F.col("_in_cnt"))
+    total = F.when(early, F.when(add_sum.isNull(), F.col("_in_sum"))
+                   .when(F.col("_in_sum").isNull(), add_sum)
+                   .otherwise(F.col("_in_sum") + add_sum)).otherwise(F.col("_in_sum"))
+    nn = F.when(early, F.col("_in_nn") + add_nn).otherwise(F.col("_in_nn"))
+    out = joined.select(key, *[F.col(c) for c in carry], cnt.cast("long").alias("cnt"),
+                        (total / F.when(nn > 0, nn)).alias("avg_" + value))
+    return out

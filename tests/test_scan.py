@@ -57,3 +57,29 @@ def test_global_scan_over_many_buckets(spark):
         m = t if m is None else max(m, t)
         best[s] = m
     assert {r.seq: r.m for r in got} == best
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "a"]), st.integers(0, 40),
+                          st.one_of(st.none(), st.integers(-20, 20))), min_size=1, max_size=50),
+       st.integers(1, 6))
+def test_row_and_range_frames_match_brute_force(spark, items, bucket_rows):
+    from streamkit.operators.over import over_range, over_rows
+
+    rows = [(i, k, t, None if v is None else float(v)) for i, (k, t, v) in enumerate(items)]
+    df = spark.createDataFrame(rows, "seq long, k string, ts long, v double")
+    got_rows = {r.seq: (r.cnt, r.avg_v) for r in
+                over_rows(df, "k", ["ts", "seq"], "v", 2, carry=["seq"], bucket_rows=bucket_rows).collect()}
+    got_range = {r.seq: (r.cnt, r.avg_v) for r in
+                 over_range(df, "k", "ts", "v", 2, bucket_rows=bucket_rows).collect()}
+    for seq, k, t, _ in rows:
+        same = sorted((x[2], x[0], x[3]) for x in rows if x[1] == k)
+        pos = same.index((t, seq, rows[seq][3]))
+        frame = [x[2] for x in same[max(0, pos - 2): pos + 1]]
+        vals = [x for x in frame if x is not None]
+        assert got_rows[seq][0] == len(frame)
+        assert (got_rows[seq][1] is None and not vals) or abs(got_rows[seq][1] - sum(vals) / len(vals)) < 1e-9
+        rng = [x[2] for x in same if t - 2 <= x[0] <= t]
+        rvals = [x for x in rng if x is not None]
+        assert got_range[seq][0] == len(rng)
+        assert (got_range[seq][1] is None and not rvals) or abs(got_range[seq][1] - sum(rvals) / len(rvals)) < 1e-9
