@@ -46,13 +46,6 @@ def hash_code(c: Column | str, factor: int = 3) -> Column:
     return java_hash_code(c, factor)
 
 
-def split_with_lengths(c: Column | str, sep_regex: str) -> Column:
-    """Array of ``(pos, token, len)`` structs from ``String.split`` semantics; lengths in UTF-16 units."""
-    parts = java_split(c, sep_regex)
-    return F.transform(parts, lambda t, i: F.struct(i.alias("pos"), t.alias("token"),
-                                                      utf16_length(t).alias("len")))
-
-
 def split_lateral(df: DataFrame, c: str, sep_regex: str) -> DataFrame:
     """Lateral inner join with the split table function: one row per (row, token).
 

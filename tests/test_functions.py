@@ -70,3 +70,16 @@ def test_pow_and_round_half_up(spark):
     got = df.select(F.pow("x", 2).alias("p"),
                     F.round(F.col("x").cast("decimal(38,10)"), 1).cast("double").alias("r")).collect()
     assert [(r.p, r.r) for r in got] == [(1.5625, 1.3), (1.5625, -1.3), (None, None)]
+
+
+def test_sql_table_function_and_mean_aggregate(spark):
+    from streamkit.operators.udfs import register_mean_udaf, register_split_udtf
+
+    udtf = register_split_udtf(spark, "split_tokens_test")
+    mean = register_mean_udaf(spark, "mean_of_test")
+    spark.createDataFrame([("sensor_1", 1.0), ("sensor_1", 2.0), ("sensor_10", None)],
+                          "id string, temp double").createOrReplaceTempView("udf_input")
+    toks = spark.sql(f"SELECT id, token, len FROM udf_input, LATERAL {udtf}(id, '_') WHERE temp = 1.0").collect()
+    assert [tuple(r) for r in toks] == [("sensor_1", "sensor", 6), ("sensor_1", "1", 1)]
+    means = {r.id: r.m for r in spark.sql(f"SELECT id, {mean}(temp) AS m FROM udf_input GROUP BY id").collect()}
+    assert means["sensor_1"] == 1.5
