@@ -3,7 +3,9 @@
 Rows are numbered per key in arrival order (``n``), which a distributed scan
 provides.  Each row then lists the few windows it belongs to, and an ordinary
 grouped aggregation on ``(key, window)`` computes them all.  This needs no
-per-key sort, so a hot key spreads over many groups.
+per-key sort, so a hot key spreads over many groups, and since a window's
+rows are consecutive, map-side partial aggregation collapses the copies
+before the shuffle.
 """
 
 from __future__ import annotations

@@ -67,7 +67,8 @@ def over_range(df: DataFrame, key: str, time_col: str, value: str, preceding: in
 
 def over_rows(df: DataFrame, key: str, order: list[str], value: str, preceding: int, carry: list[str],
               bucket_rows: int = DEFAULT_BUCKET_ROWS,
-              bucket: Column | None = None, shared_shuffle: bool = False) -> DataFrame:
+              bucket: Column | None = None, shared_shuffle: bool = False,
+              position: str | None = None) -> DataFrame:
     """Count and mean of non-null ``value`` over each row and up to ``preceding`` rows before it.
 
     Rows are ordered per key by ``order`` (first column numeric).  Output:
@@ -78,6 +79,9 @@ def over_rows(df: DataFrame, key: str, order: list[str], value: str, preceding:
     ``preceding`` rows reach back into earlier buckets; for them a small
     per-bucket table supplies the key's last ``preceding`` rows before the
     bucket (taken from at most ``preceding`` earlier non-empty buckets).
+    With ``position`` the output also numbers each key's rows 1, 2, 3, ...
+    in ``order`` (bucket row counts summed over earlier buckets plus the
+    position inside the bucket).
     """
     k = int(preceding)
     b = bucket if bucket is not None else range_buckets(df, order[0], bucket_rows)
@@ -95,14 +99,15 @@ def over_rows(df: DataFrame, key: str, order: list[str], value: str, preceding:
         "_from_end": F.row_number().over(Window.partitionBy(key, "_b").orderBy(*[F.desc(o) for o in order])),
     })
     row = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], v.alias("v"))
-    tails = (d.filter(F.col("_from_end") <= k).groupBy(key, "_b")
-             .agg(F.sort_array(F.collect_list(row)).alias("_tail")))
+    tails = (d.filter(F.col("_from_end") <= max(k, 1)).groupBy(key, "_b")
+             .agg(F.sort_array(F.collect_list(row)).alias("_tail"), F.max("_p").alias("_rows")))
     wk = Window.partitionBy(key).orderBy("_b")
     empty = F.array().cast(tails.schema["_tail"].dataType)
-    before = F.concat(*[F.coalesce(F.lag("_tail", i).over(wk), empty) for i in range(k, 0, -1)])
-    tails = tails.select(key, "_b", before.alias("_before"))
+    before = F.concat(*[F.coalesce(F.lag("_tail", i).over(wk), empty) for i in range(k, 0, -1)]) if k else empty
+    rows_before = F.coalesce(F.sum("_rows").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    tails = tails.select(key, "_b", before.alias("_before"), rows_before.alias("_rows_before"))
     tails = tails.select(key, "_b", F.slice("_before", F.greatest(F.size("_before") - k + 1, F.lit(1)), k)
-                         .alias("_before"))
+                         .alias("_before"), "_rows_before")
     joined = d.join(tails, [key, "_b"])
     need = F.least(F.lit(k + 1) - F.col("_p"), F.size("_before"))
     borrowed = F.slice("_before", F.size("_before") - need + 1, need)
@@ -115,6 +120,7 @@ def over_rows(df: DataFrame, key: str, order: list[str], value: str, preceding:
                    .when(F.col("_in_sum").isNull(), add_sum)
                    .otherwise(F.col("_in_sum") + add_sum)).otherwise(F.col("_in_sum"))
     nn = F.when(early, F.col("_in_nn") + add_nn).otherwise(F.col("_in_nn"))
-    out = joined.select(key, *[F.col(c) for c in carry], cnt.cast("long").alias("cnt"),
+    extra = [(F.col("_rows_before") + F.col("_p")).cast("long").alias(position)] if position else []
+    out = joined.select(key, *[F.col(c) for c in carry], *extra, cnt.cast("long").alias("cnt"),
                         (total / F.when(nn > 0, nn)).alias("avg_" + value))
     return out
