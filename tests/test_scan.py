@@ -83,3 +83,17 @@ def test_row_and_range_frames_match_brute_force(spark, items, bucket_rows):
         rvals = [x for x in rng if x is not None]
         assert got_range[seq][0] == len(rng)
         assert (got_range[seq][1] is None and not rvals) or abs(got_range[seq][1] - sum(rvals) / len(rvals)) < 1e-9
+
+
+def test_row_frames_number_rows_across_buckets(spark):
+    from streamkit.operators.over import over_rows
+
+    rows = [(i, "hot" if i % 4 else "cold", i // 3, float(i)) for i in range(40)]
+    df = spark.createDataFrame(rows, "seq long, k string, ts long, v double")
+    got = {r.seq: r.n for r in over_rows(df, "k", ["ts", "seq"], "v", 2, carry=["seq"], bucket_rows=5,
+                                         position="n").collect()}
+    expected = {}
+    for key in ("hot", "cold"):
+        for n, r in enumerate(sorted((x for x in rows if x[1] == key), key=lambda x: (x[2], x[0])), start=1):
+            expected[r[0]] = n
+    assert got == expected
