@@ -8,10 +8,10 @@ the web UI off.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -38,12 +38,14 @@ def get_session(master: str | None = None, app_name: str = "streamkit",
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only when the setting
-    is missing (a local run) is a fresh private folder created and recorded
-    in the session, so later calls agree on it.
+    The cluster names it in ``spark.checkpoint.dir``.  Only a local session
+    may leave it unset: it then gets a private folder, recorded in the
+    session so later calls agree on it.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that driver and executors share")
         root = tempfile.mkdtemp(prefix="streamkit-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, root)
         spark.sparkContext.setCheckpointDir(root)
@@ -51,11 +53,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the checkpoint root for one run."""
-    root = checkpoint_root(spark)
-    base = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in base:
-        import uuid
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """A new, unused folder name under the checkpoint root for one run."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """``df`` stored as Parquet under the checkpoint root and read back.
+
+    Cuts the lineage: a lost executor rereads the files instead of repeating
+    the work before them, and later plans see the table's real size.
+    """
+    path = scratch_path(df.sparkSession, name)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
