@@ -25,6 +25,8 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # many small stores would otherwise reserve several MB of disk each
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 LOCATOR = ("file", "row")
 
@@ -94,7 +96,7 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                                   scratch_path(spark, "changes")), "groups")
 
     claims = written(state.where("n > 1").select("digest"), "claims")
-    mixed = written(full.join(claims, "digest").groupBy("digest")
+    mixed = written(full.join(claims.hint("merge"), "digest").groupBy("digest")
                     .agg(F.min("text").alias("low"), F.max("text").alias("high"))
                     .where("low != high").select("digest"), "mixed")
     rows = spark.read.schema(records.schema).parquet(arrivals)
@@ -115,7 +117,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     docs = located(docs)
     lost = exact_groups(docs.drop("__at"), id_col, text_col).where("not kept")
     lost = written(lost.select(F.struct(*LOCATOR).alias("__at")), "copies")
-    return docs.join(lost, "__at", "left_anti").drop("__at")
+    return docs.join(lost.hint("merge"), "__at", "left_anti").drop("__at")
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
