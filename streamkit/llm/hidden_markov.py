@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +36,8 @@ PASSES = 2
 SEGMENT = 512
 STARTING_DOCS = 1000
 BLOCK_BYTES = 16 << 20
-TOKENS_AT_ONCE = 400_000
+TOKENS_AT_ONCE = 200_000
+SLICE_BYTES = 6 << 20
 #: Each state starts from this many tokens spread like the whole corpus.
 PRIOR_TOKENS = 100
 #: Added to every word count, and to the count of one word never seen.
@@ -50,6 +52,18 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.insert(h, ends, END), np.insert(tail * 0x9E3779B1 % (1 << 32) % ENDINGS, ends, 0), n + 1
 
 
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE_BYTES`` of text, so a task's arrays stay small."""
+    for b in batches:
+        ends = np.cumsum(pc.binary_length(b["text"]).to_numpy(zero_copy_only=False))
+        first = 0
+        while first < len(b):
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            yield b.slice(first, last - first)
+            first = last
+
+
 @dataclass
 class Model:
     frequent: np.ndarray
@@ -121,7 +135,7 @@ def first_guess(frequent: np.ndarray, texts: list[bytes]) -> Model:
 def word_table(blocks: DataFrame) -> DataFrame:
     """For each block and word: the word's count in all training texts, ``c``, kept once per word in ``own``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in sliced(batches):
             h, ending, n = tokens([t.as_py() for t in b["text"]])
             learn = np.repeat(b["learn"].to_numpy(zero_copy_only=False), n)
             block = np.repeat(b["block"].to_numpy(), n)
@@ -144,7 +158,7 @@ def baum_welch(model: Model, learning: DataFrame) -> Model:
     """One pass over all training texts: the model that explains them better."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
-        for b in batches:
+        for b in sliced(batches):
             h, ending, n = tokens([t.as_py() for t in b["text"]])
             found = expected_counts(model, model.classes(h, ending), n)
             total = found if total is None else [x + y for x, y in zip(total, found)]
@@ -170,7 +184,7 @@ def score_texts(model: Model, texts: list[bytes], word: np.ndarray, count: np.nd
     first = 0
     while first < len(order):  # texts of similar length together
         last, size = first, 0
-        while last < len(order) and (last == first or size + len(texts[order[last]]) < 5 * TOKENS_AT_ONCE):
+        while last < len(order) and (last == first or size + len(texts[order[last]]) < 6 * TOKENS_AT_ONCE):
             size += len(texts[order[last]])
             last += 1
         rows = order[first:last]
