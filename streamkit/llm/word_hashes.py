@@ -11,6 +11,8 @@ import numpy as np
 SLICE = 1 << 20
 #: ASCII white space becomes a space, A-Z becomes a-z, and all else stays.
 FOLD = bytes(32 if b in (32, 9, 10, 11, 12, 13) else b + 32 if 65 <= b <= 90 else b for b in range(256))
+#: As above, and ASCII marks separate words.
+FOLD_MARKS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in FOLD)
 _RANDOM = np.random.default_rng(20_240_501)
 _BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -41,9 +43,9 @@ def _slice(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return mix(sums), starts - 1, tail
 
 
-def words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(texts: list[bytes], fold: bytes = FOLD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words in order, their last three bytes, and the number of words of each text."""
-    data = b" ".join(texts).translate(FOLD)
+    data = b" ".join(texts).translate(fold)
     parts, at = [], 0
     while at < len(data):
         end = len(data) if len(data) - at <= SLICE else data.rfind(b" ", at, at + SLICE) + 1
