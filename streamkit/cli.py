@@ -69,10 +69,8 @@ def main(argv: list[str] | None = None) -> int:
 
     from streamkit.session import get_session
 
-    spark = get_session(args.master, app_name=f"streamkit-{args.job}")
-    for kv in args.conf:
-        key, _, value = kv.partition("=")
-        spark.conf.set(key, value)
+    conf = dict(kv.partition("=")[::2] for kv in args.conf)
+    spark = get_session(args.master, app_name=f"streamkit-{args.job}", conf=conf)
     df = registry[args.job](spark, args.input)
     writer = df.write.mode(args.mode)
     if args.partition_by:

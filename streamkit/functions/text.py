@@ -28,7 +28,7 @@ def java_split(c: Column | str, pattern: str) -> Column:
     expression stays inside generated code.
     """
     s = _col(c)
-    stripped = F.regexp_replace(s, f"(?:{pattern})+$", "")
+    stripped = F.regexp_replace(s, rf"(?:{pattern})+\z", "")
     return (F.when(~s.rlike(pattern), F.array(s))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pattern, -1)))

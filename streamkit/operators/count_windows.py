@@ -36,7 +36,8 @@ def sliding_count_mean(df: DataFrame, key: str, order: str, value: str, size: in
     d = number_rows(df.select(key, order, value), key, order, bucket_rows=bucket_rows, bucket=bucket)
     # Row n belongs to the windows ending at multiples of `slide` in [n, n + size - 1].
     first_end = F.ceil(F.col("n") / slide) * slide
-    ends = F.sequence(first_end.cast("long"), (F.col("n") + size - 1).cast("long"), F.lit(slide).cast("long"))
+    last_end = F.col("n") + size - 1
+    ends = F.when(first_end <= last_end, F.sequence(first_end.cast("long"), last_end.cast("long"), F.lit(slide).cast("long")))
     win = (d.withColumn("e", F.explode(ends))
            .groupBy(key, "e")
            .agg(F.count(F.lit(1)).alias("rows"), F.avg(value).alias("avg_" + value)))

@@ -34,6 +34,10 @@ from pyspark.sql import functions as F
 #: Rows per bucket when the caller does not say.  A bucket is what one task
 #: sorts in the final window, so this bounds per-task memory.
 DEFAULT_BUCKET_ROWS = 1 << 22
+#: A table is cut into at least this many buckets unless they would get fewer
+#: than ``SMALLEST_BUCKET`` rows, so mid-sized tables use several tasks too.
+LEAST_BUCKETS = 8
+SMALLEST_BUCKET = 1000
 
 _AGG = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.count}
 _BUCKET = "_scan_bucket"
@@ -83,7 +87,7 @@ def width_from_range(rng: tuple, bucket_rows: int = DEFAULT_BUCKET_ROWS, min_wid
     lo, hi, n = rng
     if not n or lo is None:
         return 0, max(1, min_width)
-    buckets = max(1, math.ceil(n / max(1, bucket_rows)))
+    buckets = max(1, math.ceil(n / max(1, bucket_rows)), min(LEAST_BUCKETS, n // SMALLEST_BUCKET))
     return int(lo), max(min_width, math.ceil((int(hi) - int(lo) + 1) / buckets))
 
 

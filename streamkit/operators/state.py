@@ -1,47 +1,29 @@
 """Keyed state made visible: value, list and map state per key as a table.
 
-A keyed function keeps a value (a running count and the last reading), a
-list (the most recent readings) and a map (counts per route label) for each
-key.  The table form computes the state each key holds after all its rows.
-The most recent readings come from a distributed top-k: each seq bucket
-keeps its own last ``k`` rows per key, and only those candidates meet in
-the final per-key step, so a hot key contributes ``k`` rows per bucket.
+A keyed function keeps a value (a running count and the last reading), a list
+(all readings in arrival order) and a map (counts per route label) for each
+key.  The table form computes the state each key holds after all its rows.  A
+list has no bound, so it comes as rows with their position instead of being
+collected: a distributed scan numbers them, and a hot key's list is spread over
+as many tasks as its rows need.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamkit.operators.scan import DEFAULT_BUCKET_ROWS, range_buckets
-
-
-def last_k_per_key(df: DataFrame, key: str, order: str, value: str, k: int, out: str,
-                   bucket_rows: int = DEFAULT_BUCKET_ROWS,
-                   bucket: Column | None = None) -> DataFrame:
-    """``(key, out)`` with ``out`` the last ``k`` values in ``order``, oldest first."""
-    b = bucket if bucket is not None else range_buckets(df, order, bucket_rows)
-    w = Window.partitionBy(key, "_b").orderBy(F.desc(order))
-    cands = (df.withColumn("_b", b).withColumn("_r", F.row_number().over(w))
-             .filter(F.col("_r") <= k))
-    top = (cands.groupBy(key)
-           .agg(F.slice(F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))),
-                                     asc=False), 1, k).alias("_top")))
-    return top.select(key, F.transform(F.reverse("_top"), lambda s: s["v"]).alias(out))
+from streamkit.operators.count_windows import number_rows
+from streamkit.operators.scan import DEFAULT_BUCKET_ROWS
 
 
 def keyed_state_snapshot(df: DataFrame, key: str, order: str, value: str, threshold: float = 16.0,
-                         recent: int = 5, bucket_rows: int = DEFAULT_BUCKET_ROWS,
-                         bucket: Column | None = None) -> DataFrame:
-    """Per key: value state (count, last value), list state (recent values) and map state (route counts)."""
+                         bucket_rows: int = DEFAULT_BUCKET_ROWS, bucket: Column | None = None) -> DataFrame:
+    """One row per list entry: ``pos`` from 1 and ``value``, beside the key's value and map state."""
     summary = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("reading_count"),
         F.max_by(value, order).alias("last_temperature"),
-        F.sum(F.when(F.col(value) > threshold, 1).otherwise(0)).alias("_high"),
-        F.sum(F.when(F.col(value) <= threshold, 1).otherwise(0)).alias("_low"),
-    )
-    lists = last_k_per_key(df, key, order, value, recent, "recent_temperatures", bucket_rows, bucket)
-    return (summary.join(lists, key, "left")
-            .withColumn("route_counts", F.create_map(F.lit("High"), F.col("_high").cast("long"),
-                                                     F.lit("Low"), F.col("_low").cast("long")))
-            .drop("_high", "_low"))
+        F.create_map(F.lit("High"), F.count_if(F.col(value) > threshold),
+                     F.lit("Low"), F.count_if(F.col(value) <= threshold)).alias("route_counts"))
+    entries = number_rows(df.select(key, order, value), key, order, "pos", bucket_rows, bucket)
+    return entries.select(key, "pos", value).join(summary, key)

@@ -110,7 +110,7 @@ def register_mean_udaf(spark: SparkSession, name: str = "mean_of") -> str:
     @F.pandas_udf("double")
     def mean_udaf(v: pd.Series) -> float:
         v = v.dropna()
-        return float(v.sum() / len(v)) if len(v) else float("nan")
+        return float(v.sum() / len(v)) if len(v) else None
 
     spark.udf.register(name, mean_udaf)
     return name

@@ -130,18 +130,6 @@ def split_id_table_udf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor the value, list and map state a keyed function holds after all readings."""
+    """The value, list and map state a keyed function holds after all readings, a row per list entry."""
     r = readings(spark, data_dir, with_temperature=True)
     return _keyed_state_snapshot(r, "sensor_id", "seq", "temperature")
-
-
-def generated_readings(spark: SparkSession, data_dir: str, interval_ms: int = 2000, seed: int = 42) -> DataFrame:
-    """Seeded random-walk readings for every sensor seen in the readings, one every 2 s over their time span."""
-    from streamkit.sources.generated import generated_readings as generate
-
-    r = readings(spark, data_dir)
-    lo, hi = r.agg(F.min("ts"), F.max("ts")).first()
-    if lo is None:
-        return spark.createDataFrame([], "seq long, sensor_id string, ts long, temperature double")
-    ticks = (int(hi) - int(lo)) * 1000 // interval_ms + 1
-    return generate(spark, r, int(lo) * 1000, ticks, interval_ms, seed)

@@ -17,8 +17,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def get_session(master: str | None = None, app_name: str = "streamkit",
-                shuffle_partitions: int | None = None) -> SparkSession:
-    """Return the active session or build one with sensible defaults."""
+                shuffle_partitions: int | None = None, conf: dict[str, str] | None = None) -> SparkSession:
+    """Return the active session or build one with sensible defaults; ``conf`` may hold static settings."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -30,6 +30,8 @@ def get_session(master: str | None = None, app_name: str = "streamkit",
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark

@@ -18,7 +18,7 @@ def bulk_lines(df: DataFrame, fields: Sequence[str], id_col: str | None = None,
     meta: Column = F.struct(F.lit(index).alias("_index"), F.col(id_col).cast("string").alias("_id")) \
         if id_col else F.struct(F.lit(index).alias("_index"))
     action = F.to_json(F.struct(meta.alias("index")))
-    source = F.to_json(F.struct(*[F.col(f) for f in fields]))
+    source = F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"})
     return df.select(F.explode(F.array(action, source)).alias("value"))
 
 

@@ -1,4 +1,4 @@
-"""Sources: typed tables, landed CSV lines, topic records, text and generated readings."""
+"""Sources: typed tables, landed CSV lines, topic records and text."""
 
 from streamkit.sources.tables import (
     read_messages,

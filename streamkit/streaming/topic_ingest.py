@@ -50,7 +50,7 @@ def run_topic_ingest(spark: SparkSession, stream: DataFrame, out_dir: str, check
     def process(df: DataFrame, batch_id: int) -> None:
         try:
             written = read_batches(spark, out_dir, keep_batch=True).filter(F.col(BATCH_COL) < batch_id)
-        except Exception:
+        except FileNotFoundError:  # nothing has been written yet
             written = None
         fresh = new_records(df, written)
         parsed = with_parsed(fresh).persist()

@@ -83,3 +83,10 @@ def test_sql_table_function_and_mean_aggregate(spark):
     assert [tuple(r) for r in toks] == [("sensor_1", "sensor", 6), ("sensor_1", "1", 1)]
     means = {r.id: r.m for r in spark.sql(f"SELECT id, {mean}(temp) AS m FROM udf_input GROUP BY id").collect()}
     assert means["sensor_1"] == 1.5
+
+
+def test_split_keeps_a_last_token_that_is_a_line_end(spark):
+    # Made-up strings whose last token is a carriage return.
+    row = spark.createDataFrame([("you \r", "a,b,\r")], "x string, y string").select(
+        java_split("x", " "), java_split("y", ",")).first()
+    assert tuple(row) == (["you", "\r"], ["a", "b", "\r"])

@@ -154,3 +154,14 @@ def test_upsert_is_idempotent(spark):
     twice = upsert_rows(once, updates, ["id"])
     expected = {("a", 9.0), ("b", None), ("c", 3.0), ("d", 4.0)}
     assert {tuple(r) for r in once.collect()} == expected == {tuple(r) for r in twice.collect()}
+
+
+def test_keyed_state_lists_every_reading(spark):
+    from streamkit.operators.state import keyed_state_snapshot
+
+    rows = [(i, "ab"[i % 2], float(i)) for i in range(40)]
+    got = keyed_state_snapshot(spark.createDataFrame(rows, "seq long, k string, v double"), "k", "seq", "v", bucket_rows=7)
+    want = sorted((k, i // 2 + 1, v) for i, k, v in rows)
+    assert sorted((r["k"], r["pos"], r["v"]) for r in got.collect()) == want
+    assert {(r["k"], r["reading_count"], r["last_temperature"], r["route_counts"]["High"]) for r in got.collect()} == {
+        ("a", 20, 38.0, 11), ("b", 20, 39.0, 12)}

@@ -1,4 +1,4 @@
-"""Sources: literal rows, text lines with line numbers, headerless CSV and the seeded generator."""
+"""Sources: literal rows, text lines with line numbers, and headerless CSV."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 from streamkit.sources.files import from_rows, sensor_csv, text_lines
-from streamkit.sources.generated import generated_readings
 
 
 def test_literal_rows(spark):
@@ -27,15 +26,3 @@ def test_text_lines_and_csv(spark):
     ok = spark.sql("SELECT id, ts, temperature FROM sensor_csv_view WHERE id = 'sensor_1'").collect()
     assert [tuple(r) for r in ok] == [("sensor_1", 1547718199, 35.8)]
     assert typed.filter(F.col("ts").isNull()).count() >= 1
-
-
-def test_generator_is_seeded_and_walks(spark):
-    sensors = spark.createDataFrame([("s1",), ("s2",), ("s3",)], "sensor_id string")
-    a = generated_readings(spark, sensors, 0, 50, 2000, seed=7, bucket_rows=20)
-    b = generated_readings(spark, sensors, 0, 50, 2000, seed=7, bucket_rows=1000)
-    rows_a = sorted(tuple(r) for r in a.collect())
-    assert rows_a == sorted(tuple(r) for r in b.collect())
-    assert len(rows_a) == 150 and len({r[0] for r in rows_a}) == 150
-    s1 = [r for r in rows_a if r[1] == "s1"]
-    steps = [abs(x[3] - y[3]) for x, y in zip(s1, s1[1:])]
-    assert max(steps) < 6.0
