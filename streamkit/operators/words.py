@@ -12,7 +12,6 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from streamkit.functions.text import java_split
 from streamkit.operators.scan import DEFAULT_BUCKET_ROWS, ordered_scan
@@ -54,13 +53,6 @@ def running_word_count(lines: DataFrame, value: str = "value",
     return counted.select("file_name", "line_no", "pos", "word", "cnt")
 
 
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("word", T.StringType()),
-    T.StructField("c", T.LongType()),
-    T.StructField("n", T.LongType()),
-])
-
-
 def _reduce(counts: dict, m: int) -> dict:
     """Keep at most ``m`` counters: subtract the (m+1)-th largest count from all."""
     if len(counts) <= m:
@@ -72,47 +64,31 @@ def _reduce(counts: dict, m: int) -> dict:
 def _partition_summaries(m: int):
     def run(batches):
         summary: dict = {}
-        total = 0
         for pdf in batches:
-            words = pdf["word"]
-            total += len(words)
-            for w, c in words.value_counts(dropna=False).items():
+            for w, c in pdf["word"].value_counts().items():
                 summary[w] = summary.get(w, 0) + int(c)
             summary = _reduce(summary, m)
-        rows = [(w, c, 0) for w, c in summary.items()]
-        rows.append((None, 0, total))
-        yield pd.DataFrame(rows, columns=["word", "c", "n"])
+        yield pd.DataFrame({"word": pd.Series(list(summary), dtype="object"),
+                            "c": pd.Series(list(summary.values()), dtype="int64")})
     return run
 
 
 def heavy_hitters(lines: DataFrame, k: int, value: str = "value") -> DataFrame:
     """Words whose count exceeds a ``1/k`` share of all tokens, with estimates, in bounded memory.
 
-    A Misra-Gries summary with ``m = 2k`` counters per partition (batches
-    merged as they stream through), then one merge of all partition summaries:
-    sum the counters and subtract the (m+1)-th largest.  Estimates never
-    exceed the true count and undercount by at most ``N / (m + 1)``, so
-    reporting estimates above ``N/k - N/(m+1)`` finds every word above
-    ``N/k`` and none below ``N/(2k)``.  Memory per task is ``O(m)`` plus one
-    Arrow batch; the merge handles ``m`` rows per partition.
+    Each partition keeps a Misra-Gries summary of ``m = 2k`` counters, merged
+    batch by batch; the counters are then added up per word by an ordinary
+    aggregation.  A partition of ``n`` tokens undercounts a word by at most
+    ``n / (m + 1)``, so the sums never exceed the true count and miss at most
+    ``N / (m + 1)`` of it.  Reporting sums above ``N/k - N/(m+1)`` finds every
+    word above ``N/k`` and none below ``N/(2k)``.
     """
     m = 2 * k
-    words = lines.select(F.explode(java_split(value, " ")).alias("word"))
-    parts = words.mapInPandas(_partition_summaries(m), _SUMMARY_SCHEMA)
-    # Partition summaries hold at most m words each plus one total row (word
-    # null), so the merged table is bounded by m times the partition count and
-    # the whole-table windows below stay small.
-    merged = parts.groupBy("word").agg(F.sum("c").alias("c"), F.sum("n").alias("n"))
-    everything = Window.partitionBy()
-    ranked = merged.withColumns({
-        "N": F.sum("n").over(everything),
-        "_r": F.row_number().over(Window.orderBy(F.col("word").isNull(), F.desc("c"), "word")),
-    })
-    cut = F.max(F.when(F.col("_r") == m + 1, F.col("c"))).over(everything)
-    est = ranked.withColumn("est_cnt", F.col("c") - F.coalesce(cut, F.lit(0)))
-    threshold = F.col("N") / F.lit(k) - F.col("N") / F.lit(m + 1)
-    return (est.filter(F.col("word").isNotNull() & (F.col("est_cnt") > threshold))
-            .select("word", F.col("est_cnt").cast("long").alias("est_cnt")))
+    words = java_split(value, " ")
+    parts = lines.select(F.explode(words).alias("word")).mapInPandas(_partition_summaries(m), "word string, c long")
+    total = lines.agg(F.sum(F.array_size(words))).scalar()
+    return (parts.groupBy("word").agg(F.sum("c").alias("est_cnt"))
+            .filter(F.col("est_cnt") > total * F.lit(1 / k - 1 / (m + 1))))
 
 
 def heavy_threshold_bounds(total: int, k: int) -> tuple[float, float]:
