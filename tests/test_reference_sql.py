@@ -9,6 +9,7 @@ import pytest
 from streamkit.plans import (
     count_windows,
     event_time,
+    feeds,
     landed_lines,
     over_windows,
     proc_time,
@@ -64,6 +65,8 @@ PAIRS = {
     "rowtime_attribute": (projections.rowtime_attribute, projections.EVENT_TIME_COLUMN_SQL),
     "latest_temp_upsert": (sink_jobs.latest_temp_upsert, sink_jobs.LATEST_TEMP_MERGED_SQL),
     "search_upsert_by_key": (sink_jobs.search_upsert_by_key, sink_jobs.COUNT_AVG_PER_SENSOR_SQL),
+    "merge_reading_feeds": (feeds.merge_reading_feeds, feeds.MERGED_FEEDS_SQL),
+    "sensor_health_report": (feeds.sensor_health_report, feeds.SENSOR_HEALTH_SQL),
     "batch_word_count": (words.batch_word_count, words.WORD_COUNTS_SQL),
     "stream_word_count_running": (words.stream_word_count_running, words.RUNNING_WORD_COUNTS_SQL),
 }
