@@ -1,63 +1,97 @@
-"""Per-record keyed folds on streams: jump alerts and rolling maxima.
+"""Per-record keyed folds on streams: running counts, rolling maxima and jump alerts.
 
-The table forms live in :mod:`streamkit.operators`; these are their stream
-forms.  Each key's rows in a micro-batch are sorted by arrival before the
-fold, the fold's state is kept by ``applyInPandasWithState`` in the
-checkpoint, and the output equals the table form over the same rows.
+Each micro-batch runs the same ordered scan as the table form, which spreads a
+hot sensor over many tasks, and joins one row per sensor with what earlier
+batches left behind.  That state is a small table written per batch: a batch
+that runs again reads the state of the batch before it and overwrites its own
+output and state, so a replay changes nothing.  Batches must arrive in ``seq``
+order; within a batch any order will do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 
+from streamkit.operators.scan import ordered_scan, range_buckets
+from streamkit.streaming.batches import BATCH_COL, write_batch
 
-def _batch(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    return pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
 
+@dataclass(frozen=True)
+class Fold:
+    """``step(batch, before)`` gives the batch's output rows and the state after it, typed by ``state``."""
 
-def jump_alerts_stream(stream: DataFrame, threshold: float) -> DataFrame:
-    """``(seq, sensor_id, previous, current)`` for readings that moved at least ``threshold``.
+    step: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+    state: str
 
-    ``stream`` carries ``seq``, ``sensor_id`` and non-null ``temperature``.
-    State per sensor: the last temperature.
+
+def running_count() -> Fold:
+    """``(seq, sensor_id, cnt)``: the number of readings of the sensor so far."""
+    def step(batch: DataFrame, before: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = ordered_scan(batch.select("seq", "sensor_id"), ["sensor_id"], ["seq"], range_buckets(batch, "seq"),
+                            running={"n": ("count", F.lit(1))})
+        out = rows.join(before, "sensor_id", "left").select(
+            "seq", "sensor_id", (F.col("n") + F.coalesce("total", F.lit(0))).alias("cnt"))
+        new = batch.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("total"))
+        return out, before.unionByName(new).groupBy("sensor_id").agg(F.sum("total").alias("total"))
+
+    return Fold(step, "sensor_id string, total long")
+
+
+def rolling_max() -> Fold:
+    """``(seq, sensor_id, first_ts, max_temperature)``: the highest temperature so far, with the first reading's ts."""
+    def step(batch: DataFrame, before: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = ordered_scan(batch.select("seq", "sensor_id", "temperature"), ["sensor_id"], ["seq"],
+                            range_buckets(batch, "seq"), running={"highest": ("max", "temperature")})
+        new = batch.groupBy("sensor_id").agg(F.min("seq").alias("first_seq"), F.min_by("ts", "seq").alias("first_ts"),
+                                             F.max("temperature").alias("best"))
+        after = before.unionByName(new).groupBy("sensor_id").agg(
+            F.min_by("first_ts", "first_seq").alias("first_ts"), F.max("best").alias("best"),
+            F.min("first_seq").alias("first_seq"))
+        out = (rows.join(after.select("sensor_id", "first_ts"), "sensor_id")
+               .join(before.select("sensor_id", "best"), "sensor_id", "left")
+               .select("seq", "sensor_id", "first_ts", F.greatest("best", "highest").alias("max_temperature")))
+        return out, after
+
+    return Fold(step, "sensor_id string, first_seq long, first_ts long, best double")
+
+
+def jump_alerts(threshold: float) -> Fold:
+    """``(seq, sensor_id, previous, current)`` for readings that moved by at least ``threshold``.
+
+    Temperatures must not be null.
     """
-    def fold(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        b = _batch(pdfs)
-        temps = b["temperature"].to_numpy(dtype="float64")
-        last = state.get[0] if state.exists else np.nan
-        prev = np.concatenate([[last], temps[:-1]])
-        hit = ~np.isnan(prev) & (np.abs(temps - prev) >= threshold)
-        state.update((float(temps[-1]),))
-        yield pd.DataFrame({"seq": b["seq"].to_numpy()[hit].astype("int64"),
-                            "sensor_id": np.full(int(hit.sum()), key[0], dtype=object),
-                            "previous": prev[hit], "current": temps[hit]})
-
-    return stream.select("seq", "sensor_id", "temperature").groupBy("sensor_id").applyInPandasWithState(
-        fold, "seq long, sensor_id string, previous double, current double", "last double",
-        "append", GroupStateTimeout.NoTimeout)
-
-
-def rolling_max_stream(stream: DataFrame) -> DataFrame:
-    """``(seq, sensor_id, first_ts, max_temperature)``: running max with the first reading's ts kept."""
-    def fold(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        b = _batch(pdfs)
-        temps = b["temperature"].to_numpy(dtype="float64")
-        if state.exists:
-            first_ts, best = state.get
-        else:
-            first_ts, best = int(b["ts"].iloc[0]), -np.inf
-        running = np.maximum.accumulate(np.concatenate([[best], temps]))[1:]
-        state.update((int(first_ts), float(running[-1])))
-        yield pd.DataFrame({"seq": b["seq"].to_numpy().astype("int64"),
-                            "sensor_id": np.full(len(b), key[0], dtype=object),
-                            "first_ts": np.full(len(b), first_ts, dtype="int64"),
-                            "max_temperature": running})
-
-    return stream.select("seq", "sensor_id", "ts", "temperature").groupBy("sensor_id").applyInPandasWithState(
-        fold, "seq long, sensor_id string, first_ts long, max_temperature double",
-        "first_ts long, best double", "append", GroupStateTimeout.NoTimeout)
+    def step(batch: DataFrame, before: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = ordered_scan(batch.select("seq", "sensor_id", "temperature"), ["sensor_id"], ["seq"],
+                            range_buckets(batch, "seq"), lags={"in_batch": "temperature"})
+        out = (rows.join(before.select("sensor_id", "last"), "sensor_id", "left")
+               .select("seq", "sensor_id", F.coalesce("in_batch", "last").alias("previous"),
+                       F.col("temperature").alias("current"))
+               .filter(F.abs(F.col("current") - F.col("previous")) >= threshold))
+        new = batch.groupBy("sensor_id").agg(F.max("seq").alias("last_seq"), F.max_by("temperature", "seq").alias("last"))
+        return out, before.unionByName(new).groupBy("sensor_id").agg(
+            F.max_by("last", "last_seq").alias("last"), F.max("last_seq").alias("last_seq"))
+
+    return Fold(step, "sensor_id string, last_seq long, last double")
+
+
+def run_fold(stream: DataFrame, fold: Fold, out_dir: str, state_dir: str, checkpoint: str) -> None:
+    """Write the fold's rows for everything that has arrived, then stop (available-now trigger)."""
+    def process(df: DataFrame, batch_id: int) -> None:
+        session = df.sparkSession
+        before = (session.read.schema(fold.state).parquet(f"{state_dir}/{BATCH_COL}={batch_id - 1}") if batch_id
+                  else session.createDataFrame([], fold.state))
+        batch = df.persist()
+        try:
+            out, after = fold.step(batch, before)
+            write_batch(out, out_dir, batch_id)
+            write_batch(after, state_dir, batch_id)
+        finally:
+            batch.unpersist()
+
+    q = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()

@@ -31,17 +31,18 @@ def tag_lateness_stream(stream: DataFrame, size: int, delay_seconds: int, latene
         wm_ms = state.getCurrentWatermarkMs()
         wm = wm_ms // 1000 if wm_ms and wm_ms > 0 else None
         for pdf in pdfs:
-            ts = pdf["ts"].to_numpy(dtype="int64")
-            end = ts - np.mod(ts, size) + size
+            end = pdf["window_end"].to_numpy()
             if wm is None:
                 cls = np.full(len(pdf), "on_time", dtype=object)
             else:
                 cls = np.where(wm < end, "on_time", np.where(wm < end + lateness, "late_ok", "dropped"))
-            yield pdf.assign(window_end=end, **{"class": cls})[
+            yield pdf.assign(**{"class": cls})[
                 ["seq", "sensor_id", "ts", "temperature", "window_end", "class"]]
 
-    timed = stream.withColumn("_rt", F.timestamp_seconds("ts")).withWatermark("_rt", f"{int(delay_seconds)} seconds")
-    return timed.groupBy("sensor_id").applyInPandasWithState(
+    # The state is unused; keys of sensor and window spread a hot sensor over tasks.
+    end = F.col("ts") - F.pmod("ts", F.lit(size)) + size
+    timed = stream.withColumn("window_end", end).withColumn("_rt", F.timestamp_seconds("ts")).withWatermark("_rt", f"{int(delay_seconds)} seconds")
+    return timed.groupBy("sensor_id", "window_end").applyInPandasWithState(
         tag, TAGGED_SCHEMA, "unused int", "append", GroupStateTimeout.NoTimeout)
 
 
