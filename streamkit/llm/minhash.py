@@ -9,7 +9,8 @@ Within a bucket only a spanning tree of the best estimates is proposed, not all
 each proposal is confirmed on the full shingle sets.  Confirmed links merge documents
 into groups.  What may still be missing are links between groups that share a bucket:
 there, every pair of different groups whose estimate is not clearly too low is confirmed
-as well.  Documents with equal sets are one node from the start, so copies cost nothing.
+as well.  These estimates come from eight times as many coordinates, so that two large groups
+just below the threshold don't have nearly all their pairs confirmed.  Documents with equal sets are one node from the start, so copies cost nothing.
 """
 
 from __future__ import annotations
@@ -31,9 +32,13 @@ BANDS = 32
 BAND_SIZE = 6
 #: Estimates this far below the threshold, about four standard errors, rule a pair out.
 MARGIN = 0.14
+#: The same for the longer signatures that tell groups apart; of each coordinate they hold one byte.
+FINE_COORDINATES = 1024
+FINE_MARGIN = 0.05
 MEET_AT_MOST = 2048
 
 _TURN = np.arange(COORDINATES, dtype=np.uint32)[:, None]
+_FINE_TURN = np.arange(FINE_COORDINATES, dtype=np.uint32)[:, None]
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -55,12 +60,12 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     return out
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, turn: np.ndarray = _TURN) -> np.ndarray:
     """The least place of any shingle under each turn of the second permutation."""
     first = (mix(shingles) >> np.uint64(32)).astype(np.uint32)
-    low = np.full(COORDINATES, 0xFFFFFFFF, np.uint32)
+    low = np.full(len(turn), 0xFFFFFFFF, np.uint32)
     for at in range(0, len(first), 1024):
-        x = first[None, at:at + 1024] + _TURN
+        x = first[None, at:at + 1024] + turn
         x *= np.uint32(0x7FEB352D)
         x ^= x >> np.uint32(15)
         x *= np.uint32(0x846CA68B)
@@ -95,6 +100,12 @@ def _sets(width: int):
     return sets
 
 
+def _fine_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        signs = [signature(np.frombuffer(s.as_buffer(), np.uint64), _FINE_TURN).astype(np.uint8).tobytes() for s in b["shingles"]]
+        yield pa.RecordBatch.from_arrays([b["node"], pa.array(signs, pa.binary())], ["node", "signature"])
+
+
 def _matrix(table: pa.Table) -> np.ndarray:
     flat = table["signature"].combine_chunks().flatten().to_numpy()
     return flat.reshape(len(table), COORDINATES)
@@ -193,14 +204,17 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
     grouped = (members.where("size > 2").join(groups, "node", "left")
                .select("bucket", "node", "size", F.coalesce("root", "node").alias("root")))
     mixed = grouped.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("bucket")
+    grouped = written(grouped.join(mixed, "bucket"), "mixed")
+    fine = sets.join(grouped.select("node").distinct(), "node").mapInArrow(_fine_signatures, "node binary, signature binary")
     side = F.pmod(F.xxhash64("node"), parts)
     meetings = F.transform(F.sequence(F.lit(0), parts - 1), lambda o: F.struct(F.least(o, F.col("side")).alias("i"), F.greatest(o, F.col("side")).alias("j")))
-    blocks = (grouped.join(mixed, "bucket").withColumn("side", side).withColumn("meet", F.explode(meetings))
-              .join(signs, "node").select("bucket", "meet", "side", "node", "root", "signature"))
+    blocks = (grouped.withColumn("side", side).withColumn("meet", F.explode(meetings))
+              .join(written(fine, "signatures"), "node").select("bucket", "meet", "side", "node", "root", "signature"))
 
     def compare(t: pa.Table) -> pa.Table:
         group = np.unique(np.array(t["root"].to_pylist(), "S16"), return_inverse=True)[1]
-        return _pairs(t, between_groups(_matrix(t), group, t["side"].to_numpy(), least))
+        signs = np.frombuffer(b"".join(t["signature"].to_pylist()), np.uint8).reshape(len(t), FINE_COORDINATES)
+        return _pairs(t, between_groups(signs, group, t["side"].to_numpy(), percent / 100 - FINE_MARGIN))
 
     more = blocks.groupBy("bucket", "meet").applyInArrow(compare, "a binary, b binary")
     more = more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
