@@ -53,7 +53,7 @@ def _fold_runs(pdf: pd.DataFrame, interval: int) -> pd.DataFrame:
     current = None
     for i in range(len(pdf)):
         if runs[i] != current:
-            if deadline is not None:          # run ended with the input: pending timer fires
+            if deadline is not None:          # no fall closed the run: its pending timer fires
                 out_k.append(keys[i - 1]); out_a.append(armed); out_f.append(deadline)
             current, armed, deadline = runs[i], None, None
         t = int(times[i])
@@ -86,19 +86,22 @@ def rising_alerts(df: DataFrame, key: str, order: str, time_col: str, value: str
     still pending at the end fire.  Output: ``sensor_id``, ``armed_at``,
     ``fired_at`` (the deadline).
 
-    A fall (or a key's first row) closes a run: no timer survives it, so runs
-    fold independently.  ``run`` = number of closing rows strictly before a
-    row, so a closing row belongs to the run it closes.
+    A fall (or a key's first row) closes a run: no timer survives it.  A row
+    at least ``interval`` after every earlier one opens a run: any timer set
+    before has fired by then.  So runs fold independently.  ``run`` counts the
+    closing rows strictly before a row and the opening rows up to it.
     """
     base = df.select(F.col(key).alias("key"), F.col(order).alias("order"),
                      F.col(time_col).alias("time"), F.col(value).alias("value"))
     b = bucket if bucket is not None else range_buckets(base, "order", bucket_rows)
-    prev = ordered_scan(base, ["key"], ["order"], b, lags={"_prev": "value"})
+    prev = ordered_scan(base, ["key"], ["order"], b, lags={"_prev": "value"},
+                        running_before={"_latest": ("max", "time")})
     flagged = prev.withColumn(
         "falls", F.col("_prev").isNull() | (F.col("value") < F.col("_prev")))
     numbered = ordered_scan(flagged, ["key"], ["order"], b,
-                            running_before={"run": ("count", F.when(F.col("falls"), F.lit(1)))},
-                            shared_shuffle=True)
+                            running_before={"_closed": ("count", F.when(F.col("falls"), F.lit(1)))},
+                            running={"_opened": ("count", F.when(F.col("time") >= F.col("_latest") + interval, F.lit(1)))},
+                            shared_shuffle=True).withColumn("run", F.col("_closed") + F.col("_opened"))
     blocks = numbered.select("key", "order", "time", "falls", "run",
                              F.floor(F.col("run") / runs_per_call).alias("_block"))
     return blocks.groupBy("key", "_block").applyInPandas(

@@ -3,8 +3,8 @@
 * Cumulative frames (``UNBOUNDED PRECEDING``, peers included) are running
   aggregates: a distributed ordered scan over time buckets.
 * Range frames (``ts - r .. ts``) use time buckets with a halo: every row
-  near a bucket's upper edge is copied into the next bucket as context, so
-  each bucket sees the full frame of each of its own rows.
+  near a bucket's upper edge is copied into the buckets it reaches as context,
+  so each bucket sees the full frame of each of its own rows.
 * Row frames (``k PRECEDING``) number the rows per key and let each row
   join the ``k + 1`` frames it belongs to, then aggregate by frame.
 """
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from streamkit.operators.scan import (
     DEFAULT_BUCKET_ROWS,
-    bucket_width,
+    buckets_from_range,
+    column_ranges,
     ordered_scan,
     range_buckets,
-    width_from_range,
 )
 
 
@@ -40,21 +40,14 @@ def over_range(df: DataFrame, key: str, time_col: str, value: str, preceding: in
 
     With ``round_places`` the mean is computed exactly in decimal arithmetic
     and rounded half up, as SQL ``ROUND`` does.  Time buckets hold about
-    ``bucket_rows`` rows of the whole table and are wider than the frame;
-    ``time_range`` (min, max, count of the time column) spares the pass that
-    measures it.
+    ``bucket_rows`` rows of the whole table; ``time_range`` (count and
+    quantiles of the time column) spares the pass that measures it.
     """
-    if time_range is not None:
-        lo, width = width_from_range(time_range, bucket_rows, min_width=preceding + 1)
-    else:
-        lo, width = bucket_width(df, time_col, bucket_rows, min_width=preceding + 1)
-    t = F.col(time_col) - F.lit(lo)
-    bucket = F.floor(t / width).cast("long")
-    d = df.withColumn("_b", bucket).withColumn("_ctx", F.lit(False))
-    # Rows within `preceding` of the next bucket's start are also context there.
-    halo = (d.filter(t >= (bucket + 1) * width - preceding)
-            .withColumn("_b", F.col("_b") + 1).withColumn("_ctx", F.lit(True)))
-    both = d.unionByName(halo)
+    measured = time_range if time_range is not None else column_ranges(df, [time_col])[time_col]
+    own, last = (buckets_from_range(t, measured, bucket_rows) for t in (F.col(time_col), F.col(time_col) + preceding))
+    # A row is context in every later bucket that starts within `preceding` of it.
+    both = (df.withColumn("_own", own).withColumn("_b", F.explode(F.sequence("_own", last)))
+            .withColumn("_ctx", F.col("_b") > F.col("_own")).drop("_own"))
     w = Window.partitionBy(key, "_b").orderBy(time_col).rangeBetween(-preceding, 0)
     v = F.col(value)
     if round_places is not None:

@@ -38,6 +38,8 @@ DEFAULT_BUCKET_ROWS = 1 << 22
 #: than ``SMALLEST_BUCKET`` rows, so mid-sized tables use several tasks too.
 LEAST_BUCKETS = 8
 SMALLEST_BUCKET = 1000
+#: Quantiles measured of an order column; buckets are cut at some of them.
+QUANTILES = 10_000
 
 _AGG = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.count}
 _BUCKET = "_scan_bucket"
@@ -48,53 +50,45 @@ def _as_col(c: Column | str) -> Column:
 
 
 def range_buckets(df: DataFrame, order: Column | str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Column:
-    """Bucket expression cutting ``order`` into equal-width ranges of about ``bucket_rows`` rows.
+    """Bucket expression cutting ``order`` at approximate quantiles, about ``bucket_rows`` rows apart.
 
-    One small aggregate job reads the minimum, maximum and count of the
-    order column (column pruning makes it a one-column scan).  The returned
-    expression is monotone in ``order``: rows in a lower bucket always come
-    first.
+    One small aggregate job reads the order column (column pruning makes it a
+    one-column scan).  The returned expression never falls as ``order``
+    rises: rows in a lower bucket always come first.
     """
-    lo, width = bucket_width(df, order, bucket_rows)
-    return F.floor((_as_col(order) - F.lit(lo)) / F.lit(width)).cast("long")
+    measured = column_ranges(df.select(_as_col(order).alias("_o")), ["_o"])["_o"]
+    return buckets_from_range(order, measured, bucket_rows)
 
 
-def bucket_width(df: DataFrame, order: Column | str, bucket_rows: int = DEFAULT_BUCKET_ROWS,
-                 min_width: int = 1) -> tuple[int, int]:
-    """``(origin, width)`` of equal-width ranges of ``order`` holding about ``bucket_rows`` rows."""
-    o = _as_col(order)
-    rng = tuple(df.select(o.alias("_o")).agg(F.min("_o"), F.max("_o"), F.count("_o")).first())
-    return width_from_range(rng, bucket_rows, min_width)
+def column_ranges(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[int, list]]:
+    """``{col: (count, quantiles)}`` for numeric columns, from one pass over just those columns.
 
-
-def column_ranges(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[int, int, int]]:
-    """``{col: (min, max, count)}`` for numeric columns, from one pass over just those columns.
-
-    Jobs take the ranges once from their base table and derive every
-    bucketing of the query from them, so the bucketing never re-runs the
-    query's own upstream work.  Counts from the base table are an upper bound
-    for any filtered or derived table, which only makes buckets smaller.
+    Jobs measure their base table once and derive every bucketing of the
+    query from it, so the bucketing never re-runs the query's own upstream
+    work.  Counts from the base table are an upper bound for any filtered or
+    derived table, which only makes buckets smaller.
     """
-    aggs = []
-    for c in cols:
-        aggs += [F.min(c), F.max(c), F.count(c)]
+    shares = F.split(F.lit(",".join(str(k / QUANTILES) for k in range(1, QUANTILES))), ",").cast("array<double>")
+    aggs = [a for c in cols for a in (F.count(c), F.percentile_approx(c, shares, 10 * QUANTILES))]
     row = df.agg(*aggs).first()
-    return {c: (row[3 * i], row[3 * i + 1], row[3 * i + 2]) for i, c in enumerate(cols)}
+    return {c: (row[2 * i], row[2 * i + 1] or []) for i, c in enumerate(cols)}
 
 
-def width_from_range(rng: tuple, bucket_rows: int = DEFAULT_BUCKET_ROWS, min_width: int = 1) -> tuple[int, int]:
-    """``(origin, width)`` for a ``(min, max, count)`` range."""
-    lo, hi, n = rng
-    if not n or lo is None:
-        return 0, max(1, min_width)
+def buckets_from_range(order: Column | str, measured: tuple[int, list],
+                       bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Column:
+    """Bucket expression for ``order`` from a measured ``(count, quantiles)``: how many cuts are at or below it."""
+    n, quantiles = measured
     buckets = max(1, math.ceil(n / max(1, bucket_rows)), min(LEAST_BUCKETS, n // SMALLEST_BUCKET))
-    return int(lo), max(min_width, math.ceil((int(hi) - int(lo) + 1) / buckets))
-
-
-def buckets_from_range(order: Column | str, rng: tuple, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Column:
-    """Bucket expression for ``order`` from a precomputed ``(min, max, count)`` range."""
-    lo, width = width_from_range(rng, bucket_rows)
-    return F.floor((_as_col(order) - F.lit(lo)) / F.lit(width)).cast("long")
+    buckets = min(buckets, len(quantiles) + 1)
+    cuts = sorted({int(quantiles[k * (len(quantiles) + 1) // buckets - 1]) for k in range(1, buckets)})
+    if not cuts:
+        return F.lit(0).cast("long")
+    table = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<long>")
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(len(cuts).bit_length()))))
+    # A binary search; reading beyond the last cut gives null, which moves nothing.
+    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(table, at + step - 1) <= _as_col(order), at + step).otherwise(at))
+    return found.cast("long")
 
 
 def fixed_buckets(order: Column | str, width: int) -> Column:

@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamkit.functions.text import java_split
-from streamkit.operators.scan import DEFAULT_BUCKET_ROWS, ordered_scan
+from streamkit.operators.scan import ordered_scan
+
+#: Successive lines whose words are counted together before the counts are carried on.
+BUCKET_LINES = 1 << 18
 
 
 def tokens(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
@@ -28,27 +31,25 @@ def word_count(lines: DataFrame, value: str = "value") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def file_buckets(lines: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """``(file_name, _fb)``: files in name order cut into buckets of about ``bucket_rows`` lines.
-
-    The bucket number is monotone in ``file_name``, so (file_name, line_no)
-    order is preserved across buckets.  The table has one row per file.
-    """
-    per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("_lines"))
+def lines_before(lines: DataFrame) -> DataFrame:
+    """``(file_name, _before)``: the number of lines in files of lower name, one row per file."""
+    per_file = lines.groupBy("file_name").agg(F.max("line_no").alias("_lines"))
     before = F.sum("_lines").over(Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1))
-    return per_file.select("file_name", F.floor(F.coalesce(before, F.lit(0)) / bucket_rows).cast("long").alias("_fb"))
+    return per_file.select("file_name", F.coalesce(before, F.lit(0)).alias("_before"))
 
 
 def running_word_count(lines: DataFrame, value: str = "value",
-                       bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                       bucket_lines: int = BUCKET_LINES) -> DataFrame:
     """For every token occurrence, how often its word occurred so far in (file_name, line_no, pos) order.
 
     Frequent words are heavily skewed, so the count is a distributed ordered
-    scan over file buckets rather than a per-word window.
+    scan rather than a per-word window.  Its buckets hold ``bucket_lines``
+    successive lines: many small files, or a part of a large one.
     """
-    fb = file_buckets(lines, bucket_rows)
-    toks = tokens(lines.join(fb, "file_name"), value, keep=("file_name", "line_no", "_fb"))
-    counted = ordered_scan(toks, ["word"], ["file_name", "line_no", "pos"], F.col("_fb"),
+    placed = lines.join(lines_before(lines), "file_name").withColumn(
+        "_part", F.floor((F.col("_before") + F.col("line_no")) / bucket_lines))
+    toks = tokens(placed, value, keep=("file_name", "line_no", "_part"))
+    counted = ordered_scan(toks, ["word"], ["file_name", "line_no", "pos"], F.col("_part"),
                            running={"cnt": ("count", F.lit(1))})
     return counted.select("file_name", "line_no", "pos", "word", "cnt")
 

@@ -22,7 +22,7 @@ def readings(spark: SparkSession, data_dir: str, *, with_temperature: bool = Fal
 
 
 def reading_ranges(spark: SparkSession, data_dir: str, cols: tuple[str, ...] = ("seq", "ts")) -> dict:
-    """``(min, max, count)`` of the readings' numeric columns, from one narrow pass."""
+    """Count and quantiles of the readings' numeric columns, from one narrow pass."""
     return column_ranges(read_readings(spark, data_dir), list(cols))
 
 

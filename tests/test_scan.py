@@ -97,3 +97,10 @@ def test_row_frames_number_rows_across_buckets(spark):
         for n, r in enumerate(sorted((x for x in rows if x[1] == key), key=lambda x: (x[2], x[0])), start=1):
             expected[r[0]] = n
     assert got == expected
+
+
+def test_one_outlier_leaves_buckets_even(spark):
+    # Made-up times: seconds, and one in milliseconds.
+    df = spark.range(8000).select(F.when(F.col("id") == 17, 1547690000000).otherwise(1547690000 + F.col("id")).alias("ts"))
+    sizes = [r["count"] for r in df.groupBy(range_buckets(df, "ts", 1000).alias("b")).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1100
