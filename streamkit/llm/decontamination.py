@@ -1,11 +1,9 @@
 """Finding benchmark items in documents, verbatim or lightly edited.
 
-Texts are word sequences, compared by edit distance.  A random walk along a sequence,
-which stays on a word or moves on depending on the word, turns edit distance into
-Hamming distance: after an edit two walks soon fall into step again.  Documents are walked
-in windows of about an item's size.  A few sampled steps of a walk form a key, and windows
-that share any of several keys with an item are candidates, whose edit distance to the item
-is then computed exactly.
+Texts are word sequences, compared by edit distance.  An item is cut into one piece more than
+it may have edits, so at least one piece is intact in any match.  Texts that have a piece of an
+item are candidates, whose edit distance to the item around that place is computed exactly.
+No match is missed.
 
 Benchmark items are the query set.  They are taken in blocks of bounded size and sent to
 the documents, which are read where they are and never shuffled.
@@ -15,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,45 +23,42 @@ from pyspark.sql import functions as F
 from streamkit.llm.word_hashes import FOLD_MARKS, mix, words
 from streamkit.session import written
 
-WINDOWS = (8, 16, 32)
-WALKS = 2
-KEYS_PER_WALK = 4
-STEPS_PER_KEY = 4
 EDITS_PER_WORD = 0.2
 SHORTEST = 11
 ITEMS_AT_ONCE = 20_000
 WORDS_AT_ONCE = 1 << 18
+CELLS_AT_ONCE = 1 << 20
 _TIMES = np.uint64(0x9E3779B97F4A7C15)
 
 
-def sampled_steps(width: int, walk: int) -> np.ndarray:
-    """For each key of a walk over ``width`` words, the steps it looks at, one in each stretch of the walk."""
-    stretch = 2 * width // STEPS_PER_KEY
-    rng = np.random.default_rng([width, walk])
-    return rng.integers(0, stretch, (KEYS_PER_WALK, STEPS_PER_KEY)) + stretch * np.arange(STEPS_PER_KEY)
+def runs(h: np.ndarray, width: int) -> np.ndarray:
+    """A key for the ``width`` words from each place on."""
+    keys = np.full(max(0, len(h) - width + 1), width, np.uint64)
+    for i in range(width):
+        keys = keys * _TIMES + h[i:i + len(keys)]
+    return mix(keys)
 
 
-def window_keys(h: np.ndarray, starts: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    """One array of keys after the other for the windows of ``width`` words at ``starts``.
+def pieces(n: int) -> list[tuple[int, int]]:
+    """First word and width of stretches of ``n`` words, one more than edits are allowed, so one of them is intact."""
+    bounds = [n * i // (allowed(n) + 1) for i in range(allowed(n) + 2)]
+    return [(a, b - a) for a, b in pairwise(bounds)]
+
+
+def allowed(n: int) -> int:
+    """Edits that an item of ``n`` words may have."""
+    return int(EDITS_PER_WORD * n)
 
-    A key that saw the same place twice says too little and is 0.
-    """
-    for walk in range(WALKS):
-        seen = mix(h ^ np.uint64(walk + 1))
-        steps = sampled_steps(width, walk)
-        keys = np.full((KEYS_PER_WALK, len(starts)), width * WALKS + walk, np.uint64)
-        at, last = starts.copy(), starts + width - 1
-        place, moved = np.full(keys.shape, -1), np.ones(keys.shape, bool)
-        for step in range(int(steps.max()) + 1):
-            word = seen[at]
-            for k in np.flatnonzero((steps == step).any(1)):
-                keys[k] = keys[k] * _TIMES + word
-                moved[k] &= place[k] != at
-                place[k] = at
-            at += ((word >> np.uint64(step % 64)) & np.uint64(1)).astype(np.int64)
-            np.minimum(at, last, out=at)
-        for k, found in enumerate(keys):
-            yield np.where(moved[k], mix(found + np.uint64(k)), 0)
+
+def least_edits(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """For each row, the least edit distance between the item and any stretch of the text."""
+    n = np.arange(texts.shape[1] + 1, dtype=np.int32)
+    cost = np.zeros((len(texts), len(n)), np.int32)
+    for i in range(items.shape[1]):
+        new = cost + 1
+        np.minimum(new[:, 1:], cost[:, :-1] + (texts != items[:, i:i + 1]), out=new[:, 1:])
+        cost = np.minimum.accumulate(new - n, axis=1) + n
+    return cost.min(1)
 
 
 def nearest_stretch(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -82,54 +77,63 @@ def nearest_stretch(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 
 
 class Items:
-    """Benchmark items with the keys of all their windows."""
+    """Benchmark items with the keys of their pieces."""
 
     def __init__(self, ids: list, texts: list[bytes]):
-        h, _, n = words(texts, FOLD_MARKS)
-        bounds = np.cumsum(n) - n
+        self.h, _, self.n = words(texts, FOLD_MARKS)
+        self.bounds = np.cumsum(self.n) - self.n
         self.ids = ids
-        self.words = [h[b:b + k] for b, k in zip(bounds, n)]
-        keys, item, offset = [], [], []
-        self.widths = [w for w in WINDOWS if any(k >= max(SHORTEST, w + w // 2 - 1) for k in n)]
-        for width in self.widths:
-            fits = np.flatnonzero(n >= max(SHORTEST, width + width // 2 - 1))
-            count = n[fits] - width + 1
-            which = np.repeat(fits, count)
-            inside = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
-            for found in window_keys(h, bounds[which] + inside, width):
-                keys.append(found)
-                item.append(which)
-                offset.append(inside)
-        keys, item, offset = (np.concatenate(x) if x else np.zeros(0, np.uint64) for x in (keys, item, offset))
-        keys, item, offset = (x[keys != 0] for x in (keys, item, offset))
+        found: dict[int, list[tuple[int, int]]] = {}
+        for item, n in enumerate(self.n.tolist()):
+            for first, width in pieces(n) if n >= SHORTEST else ():
+                found.setdefault(width, []).append((item, first))
+        self.widths = sorted(found)
+        keys, item, offset = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for width, places in found.items():
+            which, first = np.array(places).T
+            keys.append(runs(self.h, width)[self.bounds[which] + first])
+            item.append(which)
+            offset.append(first)
+        keys, item, offset = map(np.concatenate, (keys, item, offset))
         order = np.argsort(keys, kind="stable")
         self.keys, self.item, self.offset = keys[order], item[order], offset[order]
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.keys >> np.uint64(42)] = True
 
+    def _tries(self, h: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        """Text, item and about where among all words the item would start, in fours, for each text that has a piece of an item."""
+        tries = [np.zeros((0, 3), np.int64)]
+        for width in self.widths:
+            keys = runs(h, width)
+            at = np.flatnonzero(self.maybe[keys >> np.uint64(42)] & (owner[:len(keys)] == owner[width - 1:]))
+            low = np.searchsorted(self.keys, keys[at])
+            count = np.searchsorted(self.keys, keys[at], "right") - low
+            at, k = np.repeat(at, count), np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+            tries.append(np.unique(np.stack([owner[at], self.item[k], (at - self.offset[k]) // 4], 1), axis=0))
+        return np.unique(np.concatenate(tries), axis=0)
+
     def find(self, texts: list[bytes]) -> list[tuple[int, int, int, int, int]]:
         """Text, item, edits, first word and number of words of each item's best match in each text."""
         h, _, n = words(texts, FOLD_MARKS)
         bounds = np.cumsum(n) - n
-        owner = np.repeat(np.arange(len(n)), n)
-        place = np.arange(len(h)) - bounds[owner]
-        tries = set()
-        for width in self.widths:
-            starts = np.flatnonzero((place % (width // 2) == 0) & (place + width <= n[owner]))
-            for found in window_keys(h, starts, width):
-                for at in np.flatnonzero(self.maybe[found >> np.uint64(42)] & (found != 0)):
-                    low, high = np.searchsorted(self.keys, found[at]), np.searchsorted(self.keys, found[at], "right")
-                    for k in range(low, high):
-                        tries.add((int(owner[starts[at]]), int(self.item[k]), int(place[starts[at]] - self.offset[k]) // 4))
+        tries = self._tries(h, np.repeat(np.arange(len(n)), n))
+        size = self.n[tries[:, 1]]
         best = {}
-        for text, item, quarter in tries:
-            wanted = self.words[item]
-            slack = int(len(wanted) * EDITS_PER_WORD) + 4
-            low, high = max(0, 4 * quarter - slack), min(int(n[text]), 4 * quarter + len(wanted) + slack)
-            edits, first, end = nearest_stretch(wanted, h[bounds[text] + low:bounds[text] + high])
-            if edits <= EDITS_PER_WORD * len(wanted):
-                match = (edits, low + first, end - first)
-                best[text, item] = min(match, best.get((text, item), match))
+        for length in np.unique(size).tolist():
+            slack = allowed(length) + 4
+            same = tries[size == length]
+            rows = max(1, CELLS_AT_ONCE // (length + 2 * slack))
+            for some in (same[i:i + rows] for i in range(0, len(same), rows)):
+                text, item, start = some[:, 0], some[:, 1], 4 * some[:, 2]
+                at = start[:, None] + np.arange(-slack, length + slack)
+                inside = (at >= bounds[text][:, None]) & (at < (bounds + n)[text][:, None])
+                near = np.where(inside, h[np.clip(at, 0, len(h) - 1)], 0)
+                wanted = self.h[self.bounds[item][:, None] + np.arange(length)]
+                for k in np.flatnonzero(least_edits(wanted, near) <= allowed(length)).tolist():
+                    edits, first, end = nearest_stretch(wanted[k], near[k][inside[k]])
+                    match = (edits, int(at[k][inside[k]][0] - bounds[text[k]]) + first, end - first)
+                    pair = int(text[k]), int(item[k])
+                    best[pair] = min(match, best.get(pair, match))
         return [(*pair, *match) for pair, match in sorted(best.items())]
 
 
@@ -139,8 +143,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
 
     Returns one row per document and item: ``id``, ``item``, ``edits``, ``first_word`` and
     ``n_words`` of the best match, counting runs of letters and digits as words.  Items of
-    fewer than ``SHORTEST`` words can't be told from chance and match nothing; null and empty
-    texts match nothing either.  Repeated rows are reported once each.
+    fewer than ``SHORTEST`` words match nothing, nor do null and empty texts.  Repeated rows are reported once each.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))

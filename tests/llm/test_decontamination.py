@@ -46,6 +46,22 @@ def test_edited_items_are_found_and_clean_texts_are_not():
     assert index.find([" ".join(prose(400)).encode() for _ in range(200)]) == []
 
 
+def test_short_items_are_found_at_the_full_number_of_edits():
+    rng = random.Random(3)
+    vocabulary = [f"word{i}" for i in range(3000)]
+    for n in range(11, 23):
+        items = [rng.sample(vocabulary, n) for _ in range(40)]
+        texts = []
+        for item in items:
+            copy = list(item)
+            for _ in range(n // 5):
+                at = rng.randrange(len(copy))
+                copy[at:at + 1] = rng.choice([[], ["new"], [copy[at], "more"]])
+            texts.append(" ".join([*rng.sample(vocabulary, rng.randint(0, 50)), *copy, *rng.sample(vocabulary, 9)]).encode())
+        found = d.Items(list(range(40)), [" ".join(i).encode() for i in items]).find(texts)
+        assert [(t, i) for t, i, *_ in found] == [(i, i) for i in range(40)], n
+
+
 def test_documents_that_contain_an_item(spark, folder):
     docs = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
     items = {r["item_id"]: r["text"] for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()}
