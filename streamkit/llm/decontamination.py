@@ -24,6 +24,7 @@ from streamkit.llm.word_hashes import FOLD_MARKS, mix, words
 from streamkit.session import written
 
 EDITS_PER_WORD = 0.2
+#: Items of fewer words must occur as they are.
 SHORTEST = 11
 ITEMS_AT_ONCE = 20_000
 WORDS_AT_ONCE = 1 << 18
@@ -47,7 +48,7 @@ def pieces(n: int) -> list[tuple[int, int]]:
 
 def allowed(n: int) -> int:
     """Edits that an item of ``n`` words may have."""
-    return int(EDITS_PER_WORD * n)
+    return int(EDITS_PER_WORD * n) if n >= SHORTEST else 0
 
 
 def least_edits(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -85,7 +86,7 @@ class Items:
         self.ids = ids
         found: dict[int, list[tuple[int, int]]] = {}
         for item, n in enumerate(self.n.tolist()):
-            for first, width in pieces(n) if n >= SHORTEST else ():
+            for first, width in pieces(n) if n else ():
                 found.setdefault(width, []).append((item, first))
         self.widths = sorted(found)
         keys, item, offset = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -143,7 +144,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
 
     Returns one row per document and item: ``id``, ``item``, ``edits``, ``first_word`` and
     ``n_words`` of the best match, counting runs of letters and digits as words.  Items of
-    fewer than ``SHORTEST`` words match nothing, nor do null and empty texts.  Repeated rows are reported once each.
+    fewer than ``SHORTEST`` words match only without edits, as edited ones can't be told from
+    chance.  Null and empty texts match nothing.  Repeated rows are reported once each.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))

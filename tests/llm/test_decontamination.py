@@ -82,3 +82,10 @@ def test_odd_rows(spark, monkeypatch):
     kept = d.drop_leaks(docs, benchmark)
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [3, 4]
     assert d.leaks(docs.limit(0), benchmark).collect() == [] == d.leaks(docs, benchmark.limit(0)).collect()
+
+
+def test_items_of_a_few_words_are_found_as_they_are():
+    items = [b"Who wrote Faust?", b"", b"What is the capital city of the country of Peru", b"Osmium"]
+    texts = [b"Quiz: who wrote faust - Goethe", b"who wrote the faust", b"what is the capital city of the country of peru?", b"of osmium", b"what is the capital of Peru"]
+    assert d.Items(list(range(4)), items).find(texts) == [(0, 0, 0, 1, 3), (2, 2, 0, 0, 10), (3, 3, 0, 1, 1)]
+    assert d.Items([0], [b"wrote faust"]).find([b"who wrote", b"faust"]) == []
