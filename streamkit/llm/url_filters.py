@@ -1,10 +1,10 @@
 """Filtering captures by dated URL lists, as the lists stood when each page was fetched.
 
 A list is kept as a log of dated changes.  Each addition becomes an interval that ends at
-the next change of the same entry.  An entry names a host with all hosts below it
-(``example.org``) or a path with all paths below it (``example.org/a/``), so a URL has one
-short key per entry that could match it, and an equality join on those keys finds the
-entries.  The newest change at or before the fetch decides.  Only URLs and times are
+the next change of the same entry in the same category.  An entry names a host with all
+hosts below it (``example.org``) or a path with all paths below it (``example.org/a/``), so
+a URL has one short key per entry that could match it, and an equality join on those keys
+finds the entries.  The newest change at or before the fetch decides.  Only URLs and times are
 shuffled, each distinct pair once.
 """
 
@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 def intervals(changes: DataFrame) -> DataFrame:
     """``entry``, ``category``, ``since`` and ``until`` (null: still listed) from ``changes(entry, category, action, at)``.
 
-    ``action`` is ``add`` or ``remove``.  Of changes to one entry at the same time a removal
-    counts last.  Changes without an entry or a time are ignored, repeated ones have no effect.
+    ``action`` is ``add`` or ``remove``.  Of changes to one entry and category at the same
+    time a removal counts last; upper and lower case are the same.  Changes without an entry
+    or a time are ignored, repeated ones have no effect.
     """
-    log = changes.where("entry IS NOT NULL AND at IS NOT NULL").distinct()
-    following = Window.partitionBy("entry").orderBy("at", "action", "category")
+    log = changes.where("entry IS NOT NULL AND at IS NOT NULL").withColumn("entry", F.lower("entry")).distinct()
+    following = Window.partitionBy("entry", "category").orderBy("at", "action")
     return (log.withColumn("until", F.lead("at").over(following)).where("action = 'add'")
             .where("until IS NULL OR until > at")
-            .select(F.lower("entry").alias("entry"), "category", F.col("at").alias("since"), "until"))
+            .select("entry", "category", F.col("at").alias("since"), "until"))
 
 
 def url_keys(url):

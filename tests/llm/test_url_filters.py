@@ -22,3 +22,13 @@ def test_entries_active_at_fetch_time(spark):
         (str(u), str(t), str(e), e is not None) for (u, t, _), e in zip(CAPTURES, WANT))
     assert not any(r["blocked"] for r in filter_urls(captures, changes.limit(0)).collect())
     assert filter_urls(captures.limit(0), changes).collect() == []
+
+
+def test_listings_end_by_category_and_whatever_the_case(spark):
+    # Made-up list changes.
+    log = [("two.example", "spam", "add", 1), ("two.example", "adult", "add", 2), ("two.example", "spam", "remove", 3),
+           ("Case.example", "spam", "add", 1), ("case.example", "spam", "remove", 3)]
+    changes = spark.createDataFrame(log, "entry string, category string, action string, at int")
+    captures = spark.createDataFrame([("http://two.example/", 4), ("http://case.example/", 2), ("http://case.example/", 4)], "url string, fetched_at int")
+    got = {(r["url"], r["fetched_at"]): r["category"] for r in filter_urls(captures, changes).collect()}
+    assert got == {("http://two.example/", 4): "adult", ("http://case.example/", 2): "spam", ("http://case.example/", 4): None}
