@@ -4,7 +4,7 @@ A hidden state emits a word class, and the class emits the word.  Frequent words
 classes of their own; all others share the class of their last letters.  The states,
 which settle on things like the language of a passage, are learned with Baum-Welch:
 tasks compute expected counts over their documents, Spark adds them up, and the sums
-become the next model.  How often a word occurs within its class comes from the counts
+become the next model, until the texts get hardly more likely.  How often a word occurs within its class comes from the counts
 of the whole training corpus.
 
 Those counts grow with the corpus, so no task ever holds all of them.  Documents are
@@ -32,8 +32,8 @@ from streamkit.session import written
 STATES = 8
 FREQUENT = 4096
 ENDINGS = 4096
-PASSES = 2
-SEGMENT = 512
+#: Training ends when a pass adds less than this share of the log-likelihood.
+SMALL_GAIN = 1e-3
 STARTING_DOCS = 1000
 BLOCK_BYTES = 16 << 20
 TOKENS_AT_ONCE = 200_000
@@ -80,27 +80,27 @@ class Model:
         return np.where(self.frequent[at] == h, at, FREQUENT + ending)
 
 
-def expected_counts(model: Model, classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions, over segments of at most ``SEGMENT`` tokens."""
-    whole, rest = np.divmod(lengths, SEGMENT)
-    cut = np.full(int((whole + 1).sum()), SEGMENT)
-    cut[np.cumsum(whole + 1) - 1] = rest
-    cut = cut[cut > 0]
-    starts, moves, emits = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((FREQUENT + ENDINGS, STATES))
-    ends = np.cumsum(cut)
+def expected_counts(model: Model, classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Expected starts, moves and emissions, and the log-likelihood of the texts."""
+    starts, moves, emits, fit = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((FREQUENT + ENDINGS, STATES)), 0.0
+    begins = np.cumsum(lengths) - lengths
+    order = np.argsort(-lengths, kind="stable")
+    ends = np.cumsum(lengths[order])
     first = 0
-    while first < len(cut):
-        last = max(first + 1, int(np.searchsorted(ends, ends[first] - cut[first] + TOKENS_AT_ONCE)))
-        part = classes[ends[first] - cut[first]:ends[last - 1]]
-        seqs = chains.layout(cut[first:last])
+    while first < len(order):  # texts of similar length together
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] - lengths[order[first]] + TOKENS_AT_ONCE)))
+        seqs = chains.layout(lengths[order[first:last]])
+        part = classes[np.arange(seqs.lengths.sum()) + np.repeat(begins[order[first:last]] - seqs.starts, seqs.lengths)]
         weights = model.emit[part]
-        marginal, m = chains.backward(weights, seqs, model.move, *chains.forward(weights, seqs, model.start, model.move))
+        alpha, scale = chains.forward(weights, seqs, model.start, model.move)
+        marginal, m = chains.backward(weights, seqs, model.move, alpha, scale)
+        fit += float(np.log(scale).sum())
         starts += marginal[seqs.starts].sum(0)
         moves += m
         for s in range(STATES):
             emits[:, s] += np.bincount(part, marginal[:, s], minlength=len(emits))
         first = last
-    return starts, moves, emits
+    return starts, moves, emits, fit
 
 
 def normalised(frequent: np.ndarray, starts: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> Model:
@@ -154,8 +154,8 @@ def word_table(blocks: DataFrame) -> DataFrame:
             .select("block", "word", "ending", "c", "own"))
 
 
-def baum_welch(model: Model, learning: DataFrame) -> Model:
-    """One pass over all training texts: the model that explains them better."""
+def baum_welch(model: Model, learning: DataFrame) -> tuple[Model, float]:
+    """One pass over all training texts: a model that explains them better, and the given one's log-likelihood."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for b in sliced(batches):
@@ -163,17 +163,27 @@ def baum_welch(model: Model, learning: DataFrame) -> Model:
             found = expected_counts(model, model.classes(h, ending), n)
             total = found if total is None else [x + y for x, y in zip(total, found)]
         if total is not None:
-            table = np.vstack([total[0][None], total[1], total[2]])
+            table = np.vstack([total[0][None], total[1], total[2], np.eye(1, STATES) * total[3]])
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(table))), *map(pa.array, table.T.copy())],
                                              ["row", *names])
 
     names = [f"s{i}" for i in range(STATES)]
     counts = learning.select("text").mapInArrow(gather, "row long, " + ", ".join(f"{n} double" for n in names))
     rows = counts.groupBy("row").agg(*(F.sum(n).alias(n) for n in names)).collect()  # one row per class
-    table = np.zeros((1 + STATES + FREQUENT + ENDINGS, STATES))
+    table = np.zeros((1 + STATES + FREQUENT + ENDINGS + 1, STATES))
     for r in rows:
         table[r["row"]] = r[1:]
-    return normalised(model.frequent, table[0], table[1:1 + STATES], table[1 + STATES:])
+    return normalised(model.frequent, table[0], table[1:1 + STATES], table[1 + STATES:-1]), table[-1, 0]
+
+
+def settled(model: Model, learning: DataFrame) -> Model:
+    """The model after as many passes as make the training texts notably more likely."""
+    before = -np.inf
+    while True:
+        model, fit = baum_welch(model, learning)
+        if not fit - before > SMALL_GAIN * abs(fit):
+            return model
+        before = fit
 
 
 def score_texts(model: Model, texts: list[bytes], word: np.ndarray, count: np.ndarray) -> list[np.ndarray]:
@@ -226,8 +236,7 @@ def likelihoods(docs: DataFrame, learn: str = "true", id_col: str = "doc_id", te
     share = STARTING_DOCS / max(1, learning.count())
     few = learning.where(F.pmod(F.xxhash64("id", "text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
     model = first_guess(frequent, [bytes(r[0]) for r in few.select("text").limit(2 * STARTING_DOCS).collect()])
-    for _ in range(PASSES):
-        model = baum_welch(model, learning)
+    model = settled(model, learning)
 
     model.class_tokens, model.class_words = np.zeros((2, FREQUENT + ENDINGS))
     listed = F.col("word").isin([int(w) for w in frequent.view(np.int64)])

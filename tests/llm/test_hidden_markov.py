@@ -67,3 +67,16 @@ def test_odd_rows(spark):
     assert all(r["train_tokens"] == 100_004 for r in rows)
     assert len(hidden_markov.likelihoods(docs, "false").collect()) == 4
     assert hidden_markov.likelihoods(docs.limit(0)).collect() == []
+
+
+def test_training_takes_texts_whole_and_goes_on_until_it_settles(spark):
+    # Made-up texts in two "languages" that change now and then.
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"{'ab'[k // 40 % 2]}{rng.integers(30)}" for k in range(n)) for n in rng.integers(1, 900, 40)]
+    h, ending, n = hidden_markov.tokens([t.encode() for t in texts])
+    guess = hidden_markov.first_guess(np.unique(h), [t.encode() for t in texts])
+    starts, moves, emits, _ = hidden_markov.expected_counts(guess, guess.classes(h, ending), n)
+    assert np.allclose([starts.sum(), moves.sum(), emits.sum()], [len(n), (n - 1).sum(), n.sum()])
+    learning = spark.createDataFrame([(t.encode(),) for t in texts], "text binary")
+    model, fit = hidden_markov.baum_welch(hidden_markov.settled(guess, learning), learning)
+    assert hidden_markov.baum_welch(model, learning)[1] - fit < 2 * hidden_markov.SMALL_GAIN * abs(fit)
