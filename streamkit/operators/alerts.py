@@ -4,20 +4,15 @@
   when the absolute change reaches a threshold.  The previous value comes
   from a distributed ordered scan.
 * Rising alert: a per-key timer armed while the value does not fall, fired
-  when it expires.  Each deadline depends on the previous one, so it is a
-  fold rather than a window frame.  The fold restarts at every fall, which
-  cuts a key's history into independent runs; runs are numbered with two
-  scans and only whole runs are handed to the Python fold, grouped into
-  blocks so the per-call overhead stays small.
+  when it expires (see :mod:`streamkit.operators.expiry`).
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from streamkit.operators.expiry import expirations
 from streamkit.operators.scan import DEFAULT_BUCKET_ROWS, ordered_scan, range_buckets
 
 
@@ -34,47 +29,8 @@ def jump_alerts(df: DataFrame, key: str, order: str, value: str, threshold: floa
             .withColumn("current", F.col(value)))
 
 
-RISING_SCHEMA = T.StructType([
-    T.StructField("sensor_id", T.StringType()),
-    T.StructField("armed_at", T.LongType()),
-    T.StructField("fired_at", T.LongType()),
-])
-
-
-def _fold_runs(pdf: pd.DataFrame, interval: int) -> pd.DataFrame:
-    """Timer fold over whole runs (see :func:`rising_alerts`)."""
-    pdf = pdf.sort_values(["run", "order"], kind="stable")
-    keys = pdf["key"].to_numpy()
-    runs = pdf["run"].to_numpy()
-    times = pdf["time"].to_numpy()
-    falls = pdf["falls"].to_numpy()
-    out_k, out_a, out_f = [], [], []
-    armed = deadline = None
-    current = None
-    for i in range(len(pdf)):
-        if runs[i] != current:
-            if deadline is not None:          # no fall closed the run: its pending timer fires
-                out_k.append(keys[i - 1]); out_a.append(armed); out_f.append(deadline)
-            current, armed, deadline = runs[i], None, None
-        t = int(times[i])
-        if deadline is not None and deadline <= t:
-            out_k.append(keys[i]); out_a.append(armed); out_f.append(deadline)
-            armed = deadline = None
-        if falls[i]:
-            armed = deadline = None           # a fall cancels; it also closes the run
-        elif deadline is None:
-            armed, deadline = t, t + interval
-    if deadline is not None:
-        out_k.append(keys[-1]); out_a.append(armed); out_f.append(deadline)
-    return pd.DataFrame({
-        "sensor_id": pd.Series(out_k, dtype="string"),
-        "armed_at": pd.Series(out_a, dtype="int64"),
-        "fired_at": pd.Series(out_f, dtype="int64"),
-    })
-
-
 def rising_alerts(df: DataFrame, key: str, order: str, time_col: str, value: str, interval: int,
-                  runs_per_call: int = 4096, bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                  bucket_rows: int = DEFAULT_BUCKET_ROWS,
                   bucket: Column | None = None) -> DataFrame:
     """Alert when a key's value has not fallen for ``interval`` time units.
 
@@ -85,24 +41,14 @@ def rising_alerts(df: DataFrame, key: str, order: str, time_col: str, value: str
     is cancelled.  A firing clears the timer and keeps the last value; timers
     still pending at the end fire.  Output: ``sensor_id``, ``armed_at``,
     ``fired_at`` (the deadline).
-
-    A fall (or a key's first row) closes a run: no timer survives it.  A row
-    at least ``interval`` after every earlier one opens a run: any timer set
-    before has fired by then.  So runs fold independently.  ``run`` counts the
-    closing rows strictly before a row and the opening rows up to it.
     """
     base = df.select(F.col(key).alias("key"), F.col(order).alias("order"),
                      F.col(time_col).alias("time"), F.col(value).alias("value"))
     b = bucket if bucket is not None else range_buckets(base, "order", bucket_rows)
-    prev = ordered_scan(base, ["key"], ["order"], b, lags={"_prev": "value"},
-                        running_before={"_latest": ("max", "time")})
-    flagged = prev.withColumn(
-        "falls", F.col("_prev").isNull() | (F.col("value") < F.col("_prev")))
-    numbered = ordered_scan(flagged, ["key"], ["order"], b,
-                            running_before={"_closed": ("count", F.when(F.col("falls"), F.lit(1)))},
-                            running={"_opened": ("count", F.when(F.col("time") >= F.col("_latest") + interval, F.lit(1)))},
-                            shared_shuffle=True).withColumn("run", F.col("_closed") + F.col("_opened"))
-    blocks = numbered.select("key", "order", "time", "falls", "run",
-                             F.floor(F.col("run") / runs_per_call).alias("_block"))
-    return blocks.groupBy("key", "_block").applyInPandas(
-        lambda pdf: _fold_runs(pdf, interval), RISING_SCHEMA)
+    rows = ordered_scan(base, ["key"], ["order"], b, lags={"previous": "value"},
+                        running_before={"latest": ("max", "time")})
+    clears = F.col("previous").isNull() | (F.col("value") < F.col("previous"))
+    fired, pending = expirations(rows.withColumn("clears", clears), interval, b)
+    return fired.unionByName(pending).select(F.col("key").alias("sensor_id"),
+                                             (F.col("deadline") - interval).alias("armed_at"),
+                                             F.col("deadline").alias("fired_at"))

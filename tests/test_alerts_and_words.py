@@ -14,7 +14,7 @@ from tests import models
 def test_rising_alerts_match_fold(spark, data_root):
     path = os.path.join(data_root, "sf0.01")
     r = readings(spark, path, with_temperature=True)
-    got = rising_alerts(r, "sensor_id", "seq", "ts", "temperature", 10, runs_per_call=300, bucket_rows=5000)
+    got = rising_alerts(r, "sensor_id", "seq", "ts", "temperature", 10, bucket_rows=500)
     per = defaultdict(list)
     for row in r.select("seq", "sensor_id", "ts", "temperature").collect():
         per[row.sensor_id].append((row.seq, row.ts, row.temperature))
