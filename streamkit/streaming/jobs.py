@@ -9,12 +9,21 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from streamkit.sources.tables import MESSAGES_SCHEMA, READINGS_SCHEMA
-from streamkit.streaming import folds
+from streamkit.streaming import event_time, folds
 from streamkit.streaming.landing import run_ingest_files, run_landing_lines
 from streamkit.streaming.topic_ingest import run_topic_ingest
 
 #: Change of temperature from one reading to the next that raises an alert.
 JUMP = 10.0
+#: Seconds without a fall that raise one.
+RISING_SECONDS = 10
+#: Seconds behind the highest event time at which a reading is late.
+DELAY = 2
+FRAME_SECONDS, ROWS_BEFORE = 2, 2
+
+COMPLETENESS = event_time.window_completeness(size=15, delay=DELAY, lateness=60)
+ALERTS = event_time.event_time_alerts(DELAY, JUMP, RISING_SECONDS)
+FRAMES = event_time.over_windows(DELAY, FRAME_SECONDS, ROWS_BEFORE)
 
 
 def copy_landed_lines(spark: SparkSession, input_dir: str, output_dir: str, checkpoint: str) -> None:
@@ -53,5 +62,27 @@ def watch_jumps(spark: SparkSession, input_dir: str, output_dir: str, checkpoint
     _fold_readings(spark, folds.jump_alerts(JUMP), input_dir, output_dir, checkpoint)
 
 
+def _run_event_time(spark: SparkSession, job: event_time.Job, input_dir: str, output_dir: str, checkpoint: str,
+                    condition: str = "temperature IS NOT NULL") -> None:
+    stream = spark.readStream.schema(READINGS_SCHEMA).parquet(input_dir).where(condition)
+    event_time.run_job(stream, job, output_dir, checkpoint)
+
+
+def count_windows_by_lateness(spark: SparkSession, input_dir: str, output_dir: str, checkpoint: str) -> None:
+    """Per sensor and 15 s window, readings on time, late and dropped; dropped ones also go to ``late``."""
+    _run_event_time(spark, COMPLETENESS, input_dir, output_dir, checkpoint)
+
+
+def watch_event_time(spark: SparkSession, input_dir: str, output_dir: str, checkpoint: str) -> None:
+    """Jump and rising alerts in event-time order in ``alerts``; readings that came too late in ``late``."""
+    _run_event_time(spark, ALERTS, input_dir, output_dir, checkpoint)
+
+
+def average_recent(spark: SparkSession, input_dir: str, output_dir: str, checkpoint: str) -> None:
+    """Count and mean over each reading's last 2 s, last 3 rows and all rows of its sensor, in ``frames``."""
+    _run_event_time(spark, FRAMES, input_dir, output_dir, checkpoint, "true")
+
+
 JOBS = {f.__name__: f for f in (copy_landed_lines, ingest_landed_files, ingest_topic_records, count_readings,
-                                track_highest, watch_jumps)}
+                                track_highest, watch_jumps, count_windows_by_lateness, watch_event_time,
+                                average_recent)}
