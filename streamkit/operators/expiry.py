@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamkit.session import written
+
 #: Stand for "no timer received" and "any later deadline" among the deadlines of a map.
 NONE, ANY = -(1 << 63), (1 << 63) - 1
 #: The block after the last one.
@@ -131,8 +133,9 @@ def expirations(rows: DataFrame, interval: int, bucket: Column, before: DataFram
                     yield key, timer[1], timer[0], END
         return _batches(timers(), {**_TIMER, "block": pa.int64()})
 
-    first = maps.repartition("key").sortWithinPartitions(*block, "up_to").mapInArrow(
-        received, "key string, setter long, deadline long, block long")
+    # At most a row per key and block; stored, as both results are drawn from it.
+    first = written(maps.repartition("key").sortWithinPartitions(*block, "up_to").mapInArrow(
+        received, "key string, setter long, deadline long, block long"), "timers")
 
     def expiring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def timers() -> Iterator[tuple]:

@@ -24,6 +24,7 @@ from streamkit.operators.expiry import expirations
 from streamkit.operators.over import over_range, over_rows, over_unbounded
 from streamkit.operators.scan import buckets_from_range, column_ranges, ordered_scan
 from streamkit.operators.watermark import DROPPED, LATE_OK, ON_TIME, lateness_class, with_max_before
+from streamkit.session import written
 from streamkit.streaming.batches import BATCH_COL, read_batches, write_batch
 
 Tables = dict[str, DataFrame]
@@ -166,7 +167,7 @@ def _follow(rows: DataFrame, state: Tables, jump: float, interval: int, until: C
     d = ordered_scan(rows, ["sensor_id"], ["ts", "seq"], buckets_from_range("ts", measured), lags={"earlier": "temperature"},
                      running_before={"latest": ("max", "ts")})
     last = state["last"].select("sensor_id", F.col("temperature").alias("stored"))
-    d = d.join(last, "sensor_id", "left").withColumn("previous", F.coalesce("earlier", "stored"))
+    d = written(d.join(last, "sensor_id", "left").withColumn("previous", F.coalesce("earlier", "stored")), "ordered")
     jumps = d.where(F.abs(F.col("temperature") - F.col("previous")) >= jump).select(
         F.lit("jump").alias("kind"), "seq", "sensor_id", F.col("ts").alias("at"))
     clears = F.col("previous").isNull() | (F.col("temperature") < F.col("previous"))
