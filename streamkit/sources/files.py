@@ -8,9 +8,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamkit.sources.lines import number_lines, split_lines
 from streamkit.sources.tables import SENSOR_CSV_SCHEMA
 
 
@@ -20,16 +20,8 @@ def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType |
 
 
 def text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, line_no, value)`` for every line of the text files under ``path``.
-
-    Files are read whole, so line numbers are exact; a final line break ends
-    the last line.  Suited to landed files of bounded size.
-    """
-    raw = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    body = F.regexp_replace("value", r"\n$", "")
-    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
-    return (raw.select(F.col("_metadata.file_path").alias("file_name"), F.posexplode(lines).alias("pos", "value"))
-            .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "value"))
+    """``(file_name, line_no, value)`` for every line of the text files below ``path``."""
+    return number_lines(split_lines(spark.read, path)).select("file_name", "line_no", "value")
 
 
 def sensor_csv(spark: SparkSession, path: str, view: str | None = None) -> DataFrame:

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from streamkit.sources.declared import SENSOR_FILES
 from streamkit.sources.tables import MESSAGES_SCHEMA, READINGS_SCHEMA
 from streamkit.streaming import event_time, folds
-from streamkit.streaming.landing import run_ingest_files, run_landing_lines
+from streamkit.streaming.landing import run_declared_table, run_ingest_files, run_landing_lines
 from streamkit.streaming.topic_ingest import run_topic_ingest
 
 #: Change of temperature from one reading to the next that raises an alert.
@@ -31,6 +32,11 @@ def copy_landed_lines(spark: SparkSession, input_dir: str, output_dir: str, chec
     run_landing_lines(spark, input_dir, output_dir, checkpoint)
 
 
+def read_declared_files(spark: SparkSession, input_dir: str, output_dir: str, checkpoint: str) -> None:
+    """Rows of newly landed sensor files with their event time, as declared in ``SENSOR_FILES``."""
+    run_declared_table(spark, SENSOR_FILES, input_dir, output_dir, checkpoint)
+
+
 def ingest_landed_files(spark: SparkSession, input_dir: str, output_dir: str, checkpoint: str) -> None:
     """Newly landed CSV files as typed ``readings``, and their invalid lines in ``quarantine``."""
     run_ingest_files(spark, input_dir, f"{output_dir}/readings", f"{output_dir}/quarantine", checkpoint)
@@ -83,6 +89,6 @@ def average_recent(spark: SparkSession, input_dir: str, output_dir: str, checkpo
     _run_event_time(spark, FRAMES, input_dir, output_dir, checkpoint, "true")
 
 
-JOBS = {f.__name__: f for f in (copy_landed_lines, ingest_landed_files, ingest_topic_records, count_readings,
+JOBS = {f.__name__: f for f in (copy_landed_lines, read_declared_files, ingest_landed_files, ingest_topic_records, count_readings,
                                 track_highest, watch_jumps, count_windows_by_lateness, watch_event_time,
                                 average_recent)}

@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from streamkit.sources.declared import SENSOR_FILES, FileTable
 from streamkit.sources.files import from_rows, sensor_csv, text_lines
+from streamkit.streaming.batches import read_batches
+from streamkit.streaming.landing import run_declared_table
 
 
 def test_literal_rows(spark):
@@ -26,3 +30,59 @@ def test_text_lines_and_csv(spark):
     ok = spark.sql("SELECT id, ts, temperature FROM sensor_csv_view WHERE id = 'sensor_1'").collect()
     assert [tuple(r) for r in ok] == [("sensor_1", 1547718199, 35.8)]
     assert typed.filter(F.col("ts").isNull()).count() >= 1
+
+
+@pytest.fixture
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    spark.conf.set("spark.sql.files.openCostInBytes", "10")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def _files(texts):
+    folder = tempfile.mkdtemp(prefix="lines-")
+    for name, text in texts.items():
+        path = os.path.join(folder, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="", encoding="utf-8") as fh:
+            fh.write(text)
+    return folder
+
+
+def test_lines_are_numbered_across_splits(spark, small_splits):
+    # Made-up files: lines longer than a split, empty lines, no final line break, an empty file, odd names.
+    texts = {"a b+c%20.txt": "".join(f"{i} {'x' * (i * 37 % 260)}\n" for i in range(80)), "sub/b.txt": "\n\n\nlast\r",
+             "none.txt": "", "é.txt": "one\n"}
+    folder = _files(texts)
+    lines = text_lines(spark, folder)
+    assert lines.rdd.getNumPartitions() > 1
+    want = {(n, i + 1, v) for n, t in texts.items() if t for i, v in enumerate(t.removesuffix("\n").split("\n"))}
+    rows = lines.collect()
+    assert {tuple(r) for r in rows} == want and len(rows) == len(want)
+
+
+def test_declared_table_reads_alike_as_table_and_stream(spark, small_splits):
+    good = [f"s{i},{1547718199 + i},{i}.5" for i in range(30)]
+    bad = ["", "s1", "s1,x,2.0", "s1,5,NaN", "s1,5", "s1, 5,2.0"]
+    text = "\n".join([*good, *bad, "s1,999999999999999, 1e1 ,more", ",7,3,,,", "S 2,+8,-.5\r"])
+    folder = _files({"a.csv": text, "b.csv": text})
+    table = {tuple(r) for r in SENSOR_FILES.read(spark, folder).collect()}
+    assert len(table) == 2 * 33 and {r[1] for r in table} == {*range(1, 31), 37, 38, 39}
+    assert {r[5] is None for r in table if r[1] == 37} == {True} and ("a.csv", 38, "", 7, 3.0) in {r[:5] for r in table}
+    scratch = tempfile.mkdtemp(prefix="declared-")
+    run_declared_table(spark, SENSOR_FILES, folder, f"{scratch}/out", f"{scratch}/checkpoint", max_files_per_trigger=1)
+    assert {tuple(r) for r in read_batches(spark, f"{scratch}/out").collect()} == table
+    stream = SENSOR_FILES.stream(spark, folder)
+    assert "EventTimeWatermark" in stream._jdf.queryExecution().logical().toString()
+
+
+@pytest.mark.parametrize("table", [
+    FileTable({}), FileTable({"id": "text"}), FileTable({"value": "string"}), FileTable({"a": "string"}, {"a": "1"}),
+    FileTable({"a": "bigint"}, {"b": "no_such(a)"}), FileTable({"a": "bigint"}, {"b": "a +"}),
+    FileTable({"a": "bigint"}, {}, ("a", "1 second")), FileTable({"a": "bigint"}, {"t": "timestamp_seconds(a)"}, ("t", "soon")),
+    FileTable({"a": "bigint"}, {"t": "timestamp_seconds(a)"}, ("t", "-1 second"))])
+def test_malformed_declarations_are_refused(spark, table):
+    with pytest.raises(ValueError):
+        table.read(spark, tempfile.mkdtemp())
