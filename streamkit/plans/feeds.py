@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkit.operators.parse import valid_readings
+from streamkit.operators.parse import valid_readings, with_parsed
 from streamkit.operators.scan import ordered_scan, range_buckets
 from streamkit.plans.common import readings
 from streamkit.plans.landed_lines import LINE_RULE_CTE
@@ -16,12 +16,23 @@ from streamkit.sources.topic import distinct_records
 ERROR_CODES = (85.0, -127.0)
 
 
+def _texts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The feeds that deliver text; each topic record once."""
+    records = distinct_records(read_messages(spark, data_dir).select("topic", "partition", "offset", "value"))
+    return {"messages": records, "lines": read_sensor_lines(spark, data_dir)}
+
+
+def rejected_feed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that :func:`merge_reading_feeds` leaves out: their feed, how often each came, and what is wrong."""
+    parts = [with_parsed(df).where("not ok").select(F.lit(feed).alias("feed"), "value", "reason")
+             for feed, df in _texts(spark, data_dir).items()]
+    return parts[0].unionByName(parts[1]).groupBy("feed", "value", "reason").agg(F.count("*").alias("records"))
+
+
 def merge_reading_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct reading of the typed table, the topic and the landed files, with its count in each feed."""
     typed = readings(spark, data_dir, with_temperature=True).withColumnRenamed("sensor_id", "id")
-    records = distinct_records(read_messages(spark, data_dir).select("topic", "partition", "offset", "value"))
-    feeds = {"readings": typed, "messages": valid_readings(records),
-             "lines": valid_readings(read_sensor_lines(spark, data_dir))}
+    feeds = {"readings": typed, **{feed: valid_readings(df) for feed, df in _texts(spark, data_dir).items()}}
     # Adding zero turns -0.0 into 0.0.
     parts = [df.select("id", "ts", (F.col("temperature") + 0.0).alias("temperature"),
                        *(F.lit(int(feed == name)).alias(name) for name in feeds)) for feed, df in feeds.items()]

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from streamkit.sources.declared import SENSOR_FILES
-from streamkit.sources.tables import MESSAGES_SCHEMA, READINGS_SCHEMA
+from streamkit.sources.tables import LINES_SCHEMA, MESSAGES_SCHEMA, READINGS_SCHEMA
 from streamkit.streaming import event_time, folds
+from streamkit.streaming.documents import run_documents
 from streamkit.streaming.landing import run_declared_table, run_ingest_files, run_landing_lines
 from streamkit.streaming.topic_ingest import run_topic_ingest
+from streamkit.streaming.words import run_word_counts
 
 #: Change of temperature from one reading to the next that raises an alert.
 JUMP = 10.0
@@ -89,6 +91,16 @@ def average_recent(spark: SparkSession, input_dir: str, output_dir: str, checkpo
     _run_event_time(spark, FRAMES, input_dir, output_dir, checkpoint, "true")
 
 
+def index_sensors(spark: SparkSession, input_dir: str, output_dir: str, checkpoint: str) -> None:
+    """A search document per sensor, with its reading count and mean temperature; redeliveries don't count."""
+    run_documents(spark.readStream.schema(READINGS_SCHEMA).parquet(input_dir), output_dir, checkpoint)
+
+
+def count_words(spark: SparkSession, input_dir: str, output_dir: str, checkpoint: str) -> None:
+    """For every word occurrence in landed lines, how often the word has occurred so far."""
+    run_word_counts(spark.readStream.schema(LINES_SCHEMA).parquet(input_dir), output_dir, checkpoint)
+
+
 JOBS = {f.__name__: f for f in (copy_landed_lines, read_declared_files, ingest_landed_files, ingest_topic_records, count_readings,
                                 track_highest, watch_jumps, count_windows_by_lateness, watch_event_time,
-                                average_recent)}
+                                average_recent, index_sensors, count_words)}

@@ -1,39 +1,25 @@
 """Exactly-once ingest of a redelivering topic.
 
 A topic hands out runs of records again after consumer restarts, and a
-restarted query may replay its last micro-batch.  Each batch is therefore
-deduplicated on the record coordinates ``(topic, partition, offset)``, then
-anti-joined with what earlier batches already wrote, restricted to the
-partitions and offset ranges the batch touches, and finally written into its
-own batch folder (overwritten on replay).  The output is identical whether the
+restarted query may replay its last micro-batch.  A bit per offset remembers which
+records have been delivered, so a batch reads neither its predecessors' output nor more
+bits than those of the offset ranges it touches.  Each batch is written into its
+own folder (overwritten on replay).  The output is identical whether the
 stream runs once or is stopped and restarted any number of times.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamkit.operators.parse import with_parsed
 from streamkit.sources.topic import RECORD_KEY
-from streamkit.streaming.batches import BATCH_COL, read_batches, write_batch
+from streamkit.streaming.batches import write_batch
+from streamkit.streaming.merged import Delivered
 
 TYPED_COLUMNS = ["topic", "partition", "offset", "msg_ts", "ok", "id", "ts", "temperature"]
 
 
-def new_records(batch: DataFrame, written: DataFrame | None) -> DataFrame:
-    """Records of ``batch`` not seen before: one per coordinate, minus those already ``written``."""
-    distinct = batch.dropDuplicates(RECORD_KEY)
-    if written is None:
-        return distinct
-    ranges = distinct.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-    seen = (written.select(*RECORD_KEY)
-            .join(F.broadcast(ranges), ["topic", "partition"])
-            .filter((F.col("offset") >= F.col("_lo")) & (F.col("offset") <= F.col("_hi")))
-            .select(*RECORD_KEY))
-    return distinct.join(seen, RECORD_KEY, "left_anti")
-
-
 def typed_records(records: DataFrame) -> DataFrame:
     """Parse each record's value by the line rule; invalid values keep ``ok`` false and null fields."""
     return with_parsed(records).select(*TYPED_COLUMNS)
@@ -47,17 +33,16 @@ def run_topic_ingest(spark: SparkSession, stream: DataFrame, out_dir: str, check
     invalid; ``quarantine_dir``, when given, also receives the invalid
     records with their raw value and reason.
     """
+    delivered = Delivered(f"{checkpoint.rstrip('/')}/delivered", "offset", {"topic": "string", "partition": "int"})
+
     def process(df: DataFrame, batch_id: int) -> None:
-        try:
-            written = read_batches(spark, out_dir, keep_batch=True).filter(F.col(BATCH_COL) < batch_id)
-        except FileNotFoundError:  # nothing has been written yet
-            written = None
-        fresh = new_records(df, written)
+        fresh = delivered.new(df, batch_id)
         parsed = with_parsed(fresh).persist()
         try:
             write_batch(parsed.select(*TYPED_COLUMNS), out_dir, batch_id)
             if quarantine_dir:
                 write_batch(parsed.filter("NOT ok").select(*RECORD_KEY, "value", "reason"), quarantine_dir, batch_id)
+            delivered.add(parsed, batch_id)
         finally:
             parsed.unpersist()
 

@@ -80,9 +80,8 @@ def test_basic_transforms_labelled(spark, data_root):
     path = os.path.join(data_root, "sf0.01")
     out = landed_lines.basic_transforms_labelled(spark, path)
     raw = spark.read.parquet(f"{path}/sensor_lines.parquet").collect()
-    counts = {r.label: r.n for r in out.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert counts["length"] == len(raw)
-    assert counts["fields"] == sum(len(models.java_split(r.value, ",")) for r in raw)
-    assert counts["prefix"] == sum(r.value.startswith("sensor_1") for r in raw)
-    lengths = {(r.file_name, r.line_no): r.value for r in out.filter(F.col("label") == "length").collect()}
-    assert all(lengths[(r.file_name, r.line_no)] == str(models.utf16_len(r.value)) for r in raw)
+    got = {(r.label, r.file_name, r.line_no, r.pos, r.value) for r in out.collect()}
+    want = {("length", r.file_name, r.line_no, 0, str(models.utf16_len(r.value))) for r in raw}
+    want |= {("fields", r.file_name, r.line_no, i, f) for r in raw for i, f in enumerate(models.java_split(r.value, ","))}
+    want |= {("prefix", r.file_name, r.line_no, 0, r.value) for r in raw if r.value.startswith("sensor_1")}
+    assert got == want and out.count() == len(want)
