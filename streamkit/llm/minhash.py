@@ -8,9 +8,9 @@ similar ones meet.
 Within a bucket only a spanning tree of the best estimates is proposed, not all pairs, and
 each proposal is confirmed on the full shingle sets.  Confirmed links merge documents
 into groups.  What may still be missing are links between groups that share a bucket:
-there, every pair of different groups whose estimate is not clearly too low is confirmed
-as well.  These estimates come from eight times as many coordinates, so that two large groups
-just below the threshold don't have nearly all their pairs confirmed.  Documents with equal sets are one node from the start, so copies cost nothing.
+there, documents of different groups are compared on their full sets until a link joins the groups,
+and only joining links leave the bucket.  Estimates from eight times as many coordinates rule
+most pairs out.  Documents with equal sets are one node from the start, so copies cost nothing.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from streamkit.llm.components import components
 from streamkit.llm.exact_dedup import located
+from streamkit.llm.frequent_keys import join_groups
 from streamkit.llm.word_hashes import mix, words
 from streamkit.session import written
 
@@ -35,7 +36,9 @@ MARGIN = 0.14
 #: The same for the longer signatures that tell groups apart; of each coordinate they hold one byte.
 FINE_COORDINATES = 1024
 FINE_MARGIN = 0.05
+#: Documents of a bucket that are compared with each other at a time, and the bytes of their shingles.
 MEET_AT_MOST = 2048
+MEET_BYTES = 32 << 20
 
 _TURN = np.arange(COORDINATES, dtype=np.uint32)[:, None]
 _FINE_TURN = np.arange(FINE_COORDINATES, dtype=np.uint32)[:, None]
@@ -103,7 +106,7 @@ def _sets(width: int):
 def _fine_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         signs = [signature(np.frombuffer(s.as_buffer(), np.uint64), _FINE_TURN).astype(np.uint8).tobytes() for s in b["shingles"]]
-        yield pa.RecordBatch.from_arrays([b["node"], pa.array(signs, pa.binary())], ["node", "signature"])
+        yield b.append_column("signature", pa.array(signs, pa.binary()))
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
@@ -131,14 +134,33 @@ def spanning_tree(signs: np.ndarray, least: float) -> list[tuple[int, int]]:
     return links
 
 
-def between_groups(signs: np.ndarray, group: np.ndarray, side: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """All pairs from different groups and, if there are two sides, different sides, estimated at ``least`` or more."""
-    links, two = [], len(np.unique(side)) > 1
+def overlap(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least ``percent`` of their union."""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    both = np.concatenate([x, y])
+    both.sort(kind="stable")
+    common = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * common >= percent * (len(x) + len(y) - common)
+
+
+def joining_links(signs: np.ndarray, group: np.ndarray, side: np.ndarray, sets: list[np.ndarray],
+                  percent: int) -> list[tuple[int, int]]:
+    """Links that join different groups, one for each two that meet.
+
+    Every pair from different groups, and different sides if there are two, is compared on the full sets
+    unless its estimate is clearly too low.  Once a link has joined two groups, they are one.
+    """
+    links, group, two = [], group.copy(), len(np.unique(side)) > 1
+    least = percent / 100 - FINE_MARGIN
     for i in range(len(signs) - 1):
         other = np.flatnonzero(group[i + 1:] != group[i]) + i + 1
         if two:
             other = other[side[other] != side[i]]
-        links += [(i, int(j)) for j in other[(signs[other] == signs[i]).mean(1) >= least]]
+        for j in other[(signs[other] == signs[i]).mean(1) >= least].tolist():
+            if group[j] != group[i] and overlap(sets[i], sets[j], percent):
+                group[group == group[j]] = group[i]
+                links.append((i, j))
     return links
 
 
@@ -146,15 +168,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose shingle sets overlap in at least ``percent`` of their union."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                common = 0
-                if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
-                    both = np.concatenate([x, y])
-                    both.sort(kind="stable")
-                    common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+            keep = [overlap(*(np.frombuffer(v.as_buffer(), np.uint64) for v in pair), percent) for pair in zip(batch["x"], batch["y"])]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     sides = [sets.select(F.col("node").alias(n), F.col("shingles").alias(s)) for n, s in (("a", "x"), ("b", "y"))]
@@ -202,30 +216,35 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
     groups = written(components(links), "groups")
 
     grouped = (members.where("size > 2").join(groups, "node", "left")
-               .select("bucket", "node", "size", F.coalesce("root", "node").alias("root")))
+               .select("bucket", "node", F.coalesce("root", "node").alias("root")))
     mixed = grouped.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b").select("bucket")
     grouped = written(grouped.join(mixed, "bucket"), "mixed")
-    fine = sets.join(grouped.select("node").distinct(), "node").mapInArrow(_fine_signatures, "node binary, signature binary")
-    side = F.pmod(F.xxhash64("node"), parts)
-    meetings = F.transform(F.sequence(F.lit(0), parts - 1), lambda o: F.struct(F.least(o, F.col("side")).alias("i"), F.greatest(o, F.col("side")).alias("j")))
-    blocks = (grouped.withColumn("side", side).withColumn("meet", F.explode(meetings))
-              .join(written(fine, "signatures"), "node").select("bucket", "meet", "side", "node", "root", "signature"))
+    known = written(sets.join(grouped.select("node").distinct(), "node").mapInArrow(
+        _fine_signatures, "node binary, shingles binary, signature binary"), "signatures")
+    grouped = grouped.join(known.select("node", F.length("shingles").alias("bytes")), "node")
+    rooms = grouped.groupBy("bucket").agg(F.greatest(
+        F.ceil(F.count("*") / MEET_AT_MOST), F.ceil(F.sum("bytes") / MEET_BYTES)).alias("parts"))
+    meetings = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
+                           lambda o: F.struct(F.least(o, F.col("side")).alias("i"), F.greatest(o, F.col("side")).alias("j")))
+    blocks = (grouped.join(rooms, "bucket").withColumn("side", F.pmod(F.xxhash64("node"), F.col("parts")))
+              .withColumn("meet", F.explode(meetings))
+              .join(known, "node").select("bucket", "meet", "side", "node", "root", "signature", "shingles"))
 
     def compare(t: pa.Table) -> pa.Table:
         group = np.unique(np.array(t["root"].to_pylist(), "S16"), return_inverse=True)[1]
         signs = np.frombuffer(b"".join(t["signature"].to_pylist()), np.uint8).reshape(len(t), FINE_COORDINATES)
-        return _pairs(t, between_groups(signs, group, t["side"].to_numpy(), percent / 100 - FINE_MARGIN))
-
-    more = blocks.groupBy("bucket", "meet").applyInArrow(compare, "a binary, b binary")
-    more = more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = confirmed(more, sets, percent).union(groups.select("node", "root"))
-    groups = written(components(links), "groups")
-
-    placed = described.drop("signature").join(groups, "node", "left").withColumn(
-        "root", F.coalesce("root", "node", F.encode(F.concat_ws("#", "at.file", "at.row"), "utf-8")))
-    first = placed.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "at")).alias("first"))
-    return placed.join(first, "root").select("id", "n", F.col("first.id").alias("first_id"),
-                                             (F.col("at") == F.col("first.at")).alias("kept"), "at")
+        found = [np.frombuffer(v.as_buffer(), np.uint64) for v in t["shingles"]]
+        return _pairs(t, joining_links(signs, group, t["side"].to_numpy(), found, percent))
+
+    more = written(blocks.groupBy("bucket", "meet").applyInArrow(compare, "a binary, b binary"), "joining")
+    groups = written(components(more.union(groups.select("node", "root"))), "groups")
+
+    placed = written(described.drop("signature").join(groups, "node", "left").withColumn(
+        "root", F.coalesce("root", "node", F.encode(F.concat_ws("#", "at.file", "at.row"), "utf-8"))), "placed")
+    first = written(placed.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "at")).alias("first"),
+                                               F.count("*").alias("members")), "first")
+    return join_groups(placed, first, "root", "members").select(
+        "id", "n", F.col("first.id").alias("first_id"), (F.col("at") == F.col("first.at")).alias("kept"), "at")
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

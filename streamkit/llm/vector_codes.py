@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkit.llm.vectors import join_groups, scaled_vectors
+from streamkit.llm.frequent_keys import join_groups
+from streamkit.llm.vectors import scaled_vectors
 from streamkit.session import written
 
 SCALE = 1024

@@ -1,13 +1,10 @@
-"""Embedding columns as whole numbers, and joins that survive very frequent keys."""
+"""Embedding columns as whole numbers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A key that holds at least this share of the rows is joined by broadcast: there can be only 1,000 of them.
-FREQUENT_SHARE = 1000
-
 
 def scaled_vectors(df: DataFrame, vector_col: str, scale: int, offset: int = 0) -> tuple[DataFrame, int]:
     """Rows with a usable vector, its components as ``floor(scale * c) + offset`` in ``x``, and the dimension.
@@ -23,21 +20,3 @@ def scaled_vectors(df: DataFrame, vector_col: str, scale: int, offset: int = 0)
     dims = usual["dims"] if usual else 0
     x = F.transform(v, lambda c: F.floor(c.cast("double") * F.lit(float(scale))) + F.lit(offset))
     return sound.where(F.size(v) == dims).withColumn("x", x), dims
-
-
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, count: str) -> DataFrame:
-    """Add to each row the columns of its group; a null key is a group like any other.
-
-    ``groups`` is a stored table with one row per value of ``key`` and the number of its
-    rows in ``count``.  The few most frequent keys are broadcast, so their rows
-    stay where they are; all others are shuffled.
-    """
-    total = groups.agg(F.sum(count)).first()[0] or 0
-    groups = groups.withColumnRenamed(key, "__key")
-    often = F.col(count) * FREQUENT_SHARE >= total
-    same = F.col(key).eqNullSafe(F.col("__key"))
-    frequent = F.broadcast(groups.where(often))
-    rare = rows.join(frequent.select("__key"), same, "left_anti")
-    return (rows.join(frequent, same)
-            .unionByName(rare.join(groups.where(~often).hint("merge"), same))
-            .drop("__key", count))

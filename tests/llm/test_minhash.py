@@ -4,6 +4,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from streamkit.llm import minhash
@@ -66,6 +67,26 @@ def test_large_group_with_similarities_around_the_threshold(spark, monkeypatch,
     assert {r["id"]: (r["n"], r["first_id"]) for r in rows} == by_force(texts, 4)
 
 
+def _two_groups(rng, changed):
+    """Two groups of 60 texts each; the groups differ in ``changed`` successive words."""
+    bases = [[f"w{i}" for i in range(200)] for _ in range(2)]
+    bases[1][50:50 + changed] = [f"v{i}" for i in range(changed)]
+    return [" ".join([*base[:-1], f"end{rng.random()}"]) for base in bases for _ in range(60)]
+
+
+def test_two_large_groups_just_below_the_threshold(spark):
+    for changed, groups in ((20, 2), (15, 1)):  # 174 of 220 shingles in common at most, then 179 of 215
+        texts = dict(enumerate(_two_groups(random.Random(1), changed)))
+        docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+        got = {r["id"]: (r["n"], r["first_id"]) for r in minhash.near_groups(docs, width=4).collect()}
+        assert got == by_force(texts, 4) and len({first for _, first in got.values()}) == groups
+
+        sets = minhash.shingle_sets([t.encode() for t in texts.values()], 4)
+        signs = np.array([minhash.signature(s, minhash._FINE_TURN).astype(np.uint8) for s in sets])
+        group = np.repeat([0, 1], 60)
+        assert len(minhash.joining_links(signs, group, np.zeros(120, int), sets, 80)) == 2 - groups
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(4, "One two", "r"), (4, "one TWO ", "r"), (2, "one two", None), (7, None, "r"), (8, " ", "r"),
                                   (None, "one two", "r"), (9, "two one", "r")], "doc_id long, text string, root string")
