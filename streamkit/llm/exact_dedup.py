@@ -7,9 +7,8 @@ and never expired, so texts that arrive later are matched against everything
 seen before.  A hit is only a claim: the full bytes of all texts that share a
 digest are compared, and digests that cover different texts are split by text.
 
-Only records travel through the shuffle.  Texts of claimed copies are combined
-map-side to one lowest and one highest text per digest and task, so a text with
-millions of copies costs no more than one with two.
+Texts that have no copy stay where they are.  A text with very many copies is not moved either: each
+task combines its copies to one lowest and one highest text.  Only texts with few copies are shuffled.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamkit.llm.frequent_keys import join_groups
 from streamkit.session import scratch_path, written
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -95,12 +95,12 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     state = written(fold_arrivals(spark, arrivals, records.schema, scratch_path(spark, "state"),
                                   scratch_path(spark, "changes")), "groups")
 
-    claims = written(state.where("n > 1").select("digest"), "claims")
-    mixed = written(full.join(claims.hint("merge"), "digest").groupBy("digest")
+    claims = written(state.where("n > 1").select("digest", "n"), "claims")
+    mixed = written(join_groups(full, claims, "digest", "n").groupBy("digest")
                     .agg(F.min("text").alias("low"), F.max("text").alias("high"))
                     .where("low != high").select("digest"), "mixed")
     rows = spark.read.schema(records.schema).parquet(arrivals)
-    out = rows.join(state, "digest")
+    out = join_groups(rows, state, "digest", "n")
     if not mixed.isEmpty():
         odd = full.join(mixed, "digest")
         by_text = odd.groupBy("digest", "text").agg(
