@@ -71,6 +71,33 @@ SELECT f1 AS id, count(*) AS ts_cnt, avg(t_temp) AS temp_avg FROM parsed WHERE o
 """
 
 
+def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file its lines, its valid lines, and the file that it repeats, if any.
+
+    Files are equal if they hold the same values under the same line numbers.  They are compared by
+    the sums of their lines' SHA-256 digests, so no file has to fit into one task.  Of equal files
+    the one with the shortest name, then the lowest, is the original.
+    """
+    lines = with_parsed(read_sensor_lines(spark, data_dir))
+    digest = F.sha2(F.concat_ws(":", F.col("line_no"), F.col("value")), 256)
+    parts = [F.sum(F.conv(F.substring("digest", 16 * i + 1, 16), 16, 10).cast("decimal(20,0)")).alias(f"d{i}") for i in range(4)]
+    files = lines.select("file_name", "ok", digest.alias("digest")).groupBy("file_name").agg(
+        F.count("*").alias("lines"), F.count_if("ok").alias("valid"), *parts)
+    content = ["lines", *(f"d{i}" for i in range(4))]
+    originals = files.groupBy(*content).agg(F.min(F.struct(F.length("file_name"), "file_name")).alias("first"), F.count("*").alias("n"))
+    original = F.nullif(F.col("first.file_name"), F.col("file_name"))
+    return files.join(originals.where("n > 1").drop("n"), content, "left").select("file_name", "lines", "valid", original.alias("copy_of"))
+
+
+FILE_AUDIT_SQL = LINE_RULE_CTE.format(source="sensor_lines") + """
+, files AS (SELECT file_name, count(*) AS lines, count(*) FILTER (ok) AS valid,
+                   list({'n': line_no, 'v': value} ORDER BY line_no, value) AS content
+            FROM parsed GROUP BY file_name),
+named AS (SELECT *, first_value(file_name) OVER (PARTITION BY content ORDER BY length(file_name), file_name) AS original FROM files)
+SELECT file_name, lines, valid, nullif(original, file_name) AS copy_of FROM named
+"""
+
+
 def sensor_record_text(id_col: str = "id", ts_col: str = "ts", temp_col: str = "temperature"):
     """``SensorReading{id='..', timestamp=.., temperature=..}``, the record's text form."""
     return F.concat(F.lit("SensorReading{id='"), F.col(id_col), F.lit("', timestamp="),

@@ -38,6 +38,14 @@ SENSOR_TEMP_SCHEMA = T.StructType([
     T.StructField("temp", T.DoubleType()),
 ])
 
+#: Changes of the temperature difference at which a sensor alerts.
+LIMITS_SCHEMA = T.StructType([
+    T.StructField("change_no", T.LongType()),
+    T.StructField("sensor_id", T.StringType()),
+    T.StructField("max_change", T.DoubleType()),
+    T.StructField("ingest_ts", T.TimestampType()),
+])
+
 #: The sensor record as it travels through CSV files and messages.
 SENSOR_CSV_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from streamkit.sources.declared import SENSOR_FILES
-from streamkit.sources.tables import LINES_SCHEMA, MESSAGES_SCHEMA, READINGS_SCHEMA
+from streamkit.sources.tables import LIMITS_SCHEMA, LINES_SCHEMA, MESSAGES_SCHEMA, READINGS_SCHEMA
 from streamkit.streaming import event_time, folds
 from streamkit.streaming.documents import run_documents
 from streamkit.streaming.landing import run_declared_table, run_ingest_files, run_landing_lines
+from streamkit.streaming.live_limits import run_live_limits
+from streamkit.streaming.silences import run_silences
 from streamkit.streaming.topic_ingest import run_topic_ingest
 from streamkit.streaming.words import run_word_counts
 
@@ -22,6 +24,8 @@ JUMP = 10.0
 RISING_SECONDS = 10
 #: Seconds behind the highest event time at which a reading is late.
 DELAY = 2
+#: Seconds without a reading after which a sensor counts as silent.
+SILENT_SECONDS = 10
 FRAME_SECONDS, ROWS_BEFORE = 2, 2
 
 COMPLETENESS = event_time.window_completeness(size=15, delay=DELAY, lateness=60)
@@ -101,6 +105,17 @@ def count_words(spark: SparkSession, input_dir: str, output_dir: str, checkpoint
     run_word_counts(spark.readStream.schema(LINES_SCHEMA).parquet(input_dir), output_dir, checkpoint)
 
 
+def watch_silences(spark: SparkSession, input_dir: str, output_dir: str, checkpoint: str) -> None:
+    """Sensors that sent nothing for ``SILENT_SECONDS`` in ``silences``, and again when they are back."""
+    run_silences(spark.readStream.schema(READINGS_SCHEMA).parquet(input_dir), SILENT_SECONDS, output_dir, checkpoint)
+
+
+def watch_live_limits(spark: SparkSession, input_dir: str, output_dir: str, checkpoint: str) -> None:
+    """Jumps in ``readings`` by at least the limit in force, which ``limits`` changes, in ``alerts``."""
+    read = lambda schema, name: spark.readStream.schema(schema).parquet(f"{input_dir}/{name}")
+    run_live_limits(read(READINGS_SCHEMA, "readings"), read(LIMITS_SCHEMA, "limits"), output_dir, checkpoint)
+
+
 JOBS = {f.__name__: f for f in (copy_landed_lines, read_declared_files, ingest_landed_files, ingest_topic_records, count_readings,
                                 track_highest, watch_jumps, count_windows_by_lateness, watch_event_time,
-                                average_recent, index_sensors, count_words)}
+                                average_recent, index_sensors, count_words, watch_silences, watch_live_limits)}

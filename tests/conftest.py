@@ -14,7 +14,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["sensor_readings", "sensor_messages", "sensor_lines", "word_lines", "sensor_temp"]
+TABLES = ["sensor_readings", "sensor_messages", "sensor_lines", "word_lines", "sensor_temp", "sensor_limits"]
 
 
 @pytest.fixture(scope="session")

@@ -55,6 +55,7 @@ PAIRS = {
     "temp_jump_alert": (running.temp_jump_alert, running.TEMPERATURE_JUMPS_SQL),
     "file_filter_export": (landed_lines.file_filter_export, landed_lines.SENSOR_1_LINES_SQL),
     "file_group_count_avg_export": (landed_lines.file_group_count_avg_export, landed_lines.LINES_COUNT_AVG_BY_ID_SQL),
+    "landed_file_audit": (landed_lines.landed_file_audit, landed_lines.FILE_AUDIT_SQL),
     "sensor_count_upsert": (topic.sensor_count_upsert, topic.RECORDS_PER_ID_SQL),
     "topic_window_count_avg": (topic.topic_window_count_avg, topic.RECORDS_15S_WINDOW_COUNT_AVG_SQL),
     "high_low_split": (projections.high_low_split, projections.HIGH_LOW_ROUTE_SQL),
