@@ -26,40 +26,45 @@ def test_nearest_stretch_matches_plain_recurrence():
         assert edits == distance(item, text) == distance(item, text[start:end])
 
 
-def test_edited_items_are_found_and_clean_texts_are_not():
-    rng = random.Random(2)
-    vocabulary = [f"word{i}" for i in range(3000)]
-    prose = lambda n: [vocabulary[int(3000 ** rng.random()) - 1] for _ in range(n)]
-    items = [prose(rng.randint(13, 70)) for _ in range(60)]
-    index = d.Items(list(range(60)), [" ".join(i).encode() for i in items])
-    for share in (0.0, 0.1):
-        texts = []
-        for item in items:
-            copy = list(item)
-            for _ in range(int(share * len(item))):
-                at = rng.randrange(len(copy))
-                copy[at:at + 1] = rng.choice([[], ["new"], [copy[at], "more"]])
-            texts.append(" ".join([*prose(rng.randint(0, 90)), *copy, *prose(rng.randint(0, 90))]).upper().encode())
-        found = {(t, i) for t, i, *_ in index.find(texts)}
-        assert found <= {(i, i) for i in range(60)}
-        assert len(found) == 60 if share == 0 else len(found) >= 57
-    assert index.find([" ".join(prose(400)).encode() for _ in range(200)]) == []
-
-
-def test_short_items_are_found_at_the_full_number_of_edits():
+def edited(rng, item, edits):
+    copy = list(item)
+    for _ in range(edits):
+        at = rng.randrange(len(copy))
+        copy[at:at + 1] = rng.choice([[], ["new"], [copy[at], "more"]])
+    return copy
+
+
+def test_items_of_every_length_are_found_at_the_full_number_of_edits():
     rng = random.Random(3)
-    vocabulary = [f"word{i}" for i in range(3000)]
-    for n in range(11, 23):
-        items = [rng.sample(vocabulary, n) for _ in range(40)]
-        texts = []
-        for item in items:
-            copy = list(item)
-            for _ in range(n // 5):
-                at = rng.randrange(len(copy))
-                copy[at:at + 1] = rng.choice([[], ["new"], [copy[at], "more"]])
-            texts.append(" ".join([*rng.sample(vocabulary, rng.randint(0, 50)), *copy, *rng.sample(vocabulary, 9)]).encode())
-        found = d.Items(list(range(40)), [" ".join(i).encode() for i in items]).find(texts)
-        assert [(t, i) for t, i, *_ in found] == [(i, i) for i in range(40)], n
+    vocabulary = [f"word{i}" for i in range(5000)]
+    planted = missed = 0
+    for n in [*range(1, 31), 45, 70, 150]:
+        items = [rng.sample(vocabulary, n) for _ in range(150)]
+        texts = [" ".join([*rng.sample(vocabulary, rng.randint(0, 50)), *edited(rng, item, n // 5), *rng.sample(vocabulary, 9)]).encode()
+                 for item in items]
+        found = {(t, i) for t, i, *_ in d.Items(list(range(150)), [" ".join(i).encode() for i in items]).find(texts)}
+        lost = sum((i, i) not in found for i in range(150))
+        assert lost <= 4, (n, lost)
+        planted, missed = planted + 150, missed + lost
+    assert missed <= planted / 100
+
+
+def test_matches_are_those_of_a_comparison_of_all_pairs():
+    rng = random.Random(4)
+    vocabulary = [f"w{i}" for i in range(60)]
+    items = [rng.choices(vocabulary, k=rng.randint(1, 30)) for _ in range(40)]
+    texts = [[*rng.choices(vocabulary, k=rng.randint(0, 30)), *edited(rng, item, rng.randint(0, len(item) // 4)),
+              *rng.choices(vocabulary, k=rng.randint(0, 30))] for item in items]
+    want = {(t, i) for t, text in enumerate(texts) for i, item in enumerate(items) if distance(item, text) <= d.allowed(len(item))}
+    found = {(t, i) for t, i, *_ in d.Items(list(range(40)), [" ".join(i).encode() for i in items]).find([" ".join(t).encode() for t in texts])}
+    assert found <= want and len(found) >= 0.99 * len(want) and len(want) > 40
+
+
+def test_prose_without_items_matches_nothing():
+    rng = random.Random(2)
+    prose = lambda n: " ".join(f"word{int(3000 ** rng.random())}" for _ in range(n)).encode()
+    index = d.Items(list(range(60)), [prose(rng.randint(13, 70)) for _ in range(60)])
+    assert index.find([prose(400) for _ in range(200)]) == []
 
 
 def test_documents_that_contain_an_item(spark, folder):
@@ -72,7 +77,7 @@ def test_documents_that_contain_an_item(spark, folder):
 
 
 def test_odd_rows(spark, monkeypatch):
-    monkeypatch.setattr(d, "ITEMS_AT_ONCE", 2)
+    monkeypatch.setattr(d, "BLOCK_BYTES", 200)
     item = "one two three four five six seven eight nine ten eleven twelve"
     docs = spark.createDataFrame([(1, f"x {item}. y", "i"), (1, f"x {item}. y", "i"), (None, item, None), (3, None, "i"), (4, "", "i")],
                                  "doc_id long, text string, item string")
@@ -81,6 +86,11 @@ def test_odd_rows(spark, monkeypatch):
     assert sorted((str(r["id"]), r["item"], r["edits"]) for r in rows) == [("1", 1, 0)] * 2 + [("1", 5, 0)] * 2 + [("None", 1, 0), ("None", 5, 0)]
     kept = d.drop_leaks(docs, benchmark)
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [3, 4]
+    numbered = benchmark.withColumn("item_id", benchmark["item_id"].cast("int"))
+    assert {r["item"] for r in d.leaks(docs, numbered).collect()} == {1, 5}
+    # Made-up rows with null and equal ids, of which one each holds the item.
+    unclear = spark.createDataFrame([(None, item), (None, "clean"), (7, item), (7, "clean too")], "doc_id long, text string")
+    assert sorted(r["text"] for r in d.drop_leaks(unclear, benchmark).collect()) == ["clean", "clean too"]
     assert d.leaks(docs.limit(0), benchmark).collect() == [] == d.leaks(docs, benchmark.limit(0)).collect()
 
 
