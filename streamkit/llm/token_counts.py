@@ -3,7 +3,7 @@
 Text is cut into pre-tokens exactly as the tokenizer does.  For a word-level BPE
 vocabulary most pre-tokens are themselves vocabulary entries, but being an entry
 does not make a string one token: merges may lead elsewhere.  So every vocabulary
-string is encoded once, before the job starts, and those proven to come out as one
+string is encoded once, before the job starts and not in its tasks, and those proven to come out as one
 token form a set.  Pre-tokens in the set count as one; only the others are merged.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -31,14 +31,17 @@ def split_pattern(spec: dict) -> str:
     return next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split")
 
 
-def proven_whole(tokenizer: Tokenizer, spec: dict) -> set[str]:
+def proven_whole(definition: str) -> list[str]:
     """Vocabulary strings that form one pre-token and encode as one token."""
+    spec, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
     suffix = spec["model"]["end_of_word_suffix"]
     pieces = regex.compile(split_pattern(spec))
     names = [t[: -len(suffix)] for t in spec["model"]["vocab"] if t.endswith(suffix) and t != suffix]
     texts = [t for t in pd.unique(pd.Series(map(from_byte_letters, names)).dropna())
              if pieces.findall(t) == [t] and tokenizer.normalizer.normalize_str(t) == t]
-    return {t for t, e in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False)) if len(e.ids) == 1}
+    return [t for t, e in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False)) if len(e.ids) == 1]
 
 
 def from_byte_letters(name: str) -> str | None:
@@ -62,14 +65,14 @@ BYTE_OF = byte_letters()
 class Counter:
     """Counts the tokens of texts; remembers the counts of recently merged pre-tokens."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, whole: Iterable[str]):
         spec = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.pieces = regex.compile(split_pattern(spec))
-        self.known = dict.fromkeys(proven_whole(self.tokenizer, spec), 1)
+        self.known = dict.fromkeys(whole, 1)
         self.whole = len(self.known)
 
     def count(self, text: str) -> int:
@@ -97,11 +100,13 @@ def count_tokens(docs: DataFrame, definition_path: str, id_col: str = "doc_id",
     come back as they are.
     """
     with open(definition_path, encoding="utf-8") as f:
-        definition = docs.sparkSession.sparkContext.broadcast(f.read())
+        text = f.read()
+    # At most the vocabulary itself.
+    known = docs.sparkSession.sparkContext.broadcast((text, proven_whole(text)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        counter = Counter(definition.value)
+        counter = Counter(*known.value)
         for batch in batches:
             n = [counter.count(t.as_py()) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays(

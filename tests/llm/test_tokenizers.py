@@ -29,7 +29,8 @@ def small_leaves():
 @pytest.fixture(scope="module")
 def counter():
     with open(os.path.join(FOLDER, token_counts.VOCABULARY), encoding="utf-8") as f:
-        return token_counts.Counter(f.read())
+        definition = f.read()
+    return token_counts.Counter(definition, token_counts.proven_whole(definition))
 
 
 @settings(max_examples=400, deadline=None)
