@@ -9,7 +9,7 @@ of the whole training corpus.
 
 Those counts grow with the corpus, so no task ever holds all of them.  Documents are
 scored in blocks, and each block is brought together with the counts of just the words
-that it holds.
+that it holds.  The frequent words, which are in every block, are part of the model instead.
 """
 
 from __future__ import annotations
@@ -70,6 +70,7 @@ class Model:
     start: np.ndarray
     move: np.ndarray
     emit: np.ndarray
+    frequent_counts: np.ndarray | None = None
     class_tokens: np.ndarray | None = None
     class_words: np.ndarray | None = None
     train_tokens: int = 0
@@ -111,14 +112,28 @@ def normalised(frequent: np.ndarray, starts: np.ndarray, moves: np.ndarray, emit
                  emits / emits.sum(0))
 
 
-def first_guess(frequent: np.ndarray, texts: list[bytes]) -> Model:
-    """States from clusters of a few documents with similar word classes."""
-    model = Model(frequent, *(np.ones(1),) * 3)
-    rows = []
-    for text in sorted(texts):
-        h, ending, _ = tokens([text])
-        rows.append(np.bincount(model.classes(h, ending), minlength=FREQUENT + ENDINGS).astype(np.float32))
-    counts = np.array(rows or np.ones((1, FREQUENT + ENDINGS), np.float32))
+def class_counts(frequent: np.ndarray, texts: DataFrame) -> DataFrame:
+    """How often each word class occurs in each text: a row of bounded size, however long the text."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Model(frequent, *(np.ones(1),) * 3)
+        for b in sliced(batches):
+            found = []
+            for text in b["text"]:
+                h, ending, _ = tokens([text.as_py()])
+                found.append(np.unique(model.classes(h, ending), return_counts=True))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f[i] for f in found], pa.list_(pa.int64())) for i in (0, 1)], ["classes", "counts"])
+
+    return texts.select("text").mapInArrow(count, "classes array<long>, counts array<long>")
+
+
+def first_guess(frequent: np.ndarray, rows: list[tuple[list[int], list[int]]]) -> Model:
+    """States from clusters of a few documents, given by their ``class_counts``, with similar word classes."""
+    counts = np.zeros((max(1, len(rows)), FREQUENT + ENDINGS), np.float32)
+    for row, (classes, n) in zip(counts, sorted(map(tuple, rows))):
+        row[classes] = n
+    if not rows:
+        counts += 1
     unit = np.sqrt(counts)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     centres = unit[:1]
@@ -132,8 +147,8 @@ def first_guess(frequent: np.ndarray, texts: list[bytes]) -> Model:
     return normalised(frequent, np.bincount(near, minlength=STATES), np.eye(STATES) * 200, emits.astype(float))
 
 
-def word_table(blocks: DataFrame) -> DataFrame:
-    """For each block and word: the word's count in all training texts, ``c``, kept once per word in ``own``."""
+def block_words(blocks: DataFrame) -> DataFrame:
+    """The distinct words of each block and how often its training texts hold them, ``seen``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in sliced(batches):
             h, ending, n = tokens([t.as_py() for t in b["text"]])
@@ -147,11 +162,7 @@ def word_table(blocks: DataFrame) -> DataFrame:
                     [pa.array(np.full(len(word), k)), pa.array(word.view(np.int64)),
                      pa.array(ending[here][at].astype(np.int32)), pa.array(seen)], ["block", "word", "ending", "seen"])
 
-    parts = blocks.select("block", "learn", "text").mapInArrow(count, "block long, word long, ending int, seen long")
-    same = Window.partitionBy("word")
-    return (parts.withColumn("c", F.sum("seen").over(same))
-            .withColumn("own", F.row_number().over(same.orderBy("block", "seen")) == 1)
-            .select("block", "word", "ending", "c", "own"))
+    return blocks.select("block", "learn", "text").mapInArrow(count, "block long, word long, ending int, seen long")
 
 
 def baum_welch(model: Model, learning: DataFrame) -> tuple[Model, float]:
@@ -228,15 +239,19 @@ def likelihoods(docs: DataFrame, learn: str = "true", id_col: str = "doc_id", te
     per_block = max(1, int(BLOCK_BYTES / max(mean, 1)))
     blocks = rows.select(F.xxhash64("__at.file", F.floor(F.col("__at.row") / per_block)).alias("block"),
                          F.col(id_col).alias("id"), F.col("__learn").alias("learn"), text.alias("text"))
-    table = written(word_table(blocks), "words")
-    seen = table.where("own AND c > 0")
-    frequent = np.sort(np.array([r[0] for r in seen.orderBy(F.desc("c"), "word").limit(FREQUENT).select("word").collect()]
-                                or [0], np.int64).view(np.uint64))
+    in_blocks = written(block_words(blocks), "block-words")
+    counts = written(in_blocks.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("seen").alias("c")), "words")
+    seen = counts.where("c > 0")
+    top = seen.orderBy(F.desc("c"), "word").limit(FREQUENT).select("word", "c").collect() or [(0, 0)]
+    frequent = np.array([r[0] for r in top], np.int64).view(np.uint64)
+    by_word = np.argsort(frequent)
+    frequent, frequent_counts = frequent[by_word], np.array([r[1] for r in top], np.int64)[by_word]
     learning = blocks.where("learn")
     share = STARTING_DOCS / max(1, learning.count())
     few = learning.where(F.pmod(F.xxhash64("id", "text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
-    model = first_guess(frequent, [bytes(r[0]) for r in few.select("text").limit(2 * STARTING_DOCS).collect()])
+    model = first_guess(frequent, class_counts(frequent, few.limit(2 * STARTING_DOCS)).collect())
     model = settled(model, learning)
+    model.frequent_counts = frequent_counts
 
     model.class_tokens, model.class_words = np.zeros((2, FREQUENT + ENDINGS))
     listed = F.col("word").isin([int(w) for w in frequent.view(np.int64)])
@@ -249,7 +264,8 @@ def likelihoods(docs: DataFrame, learn: str = "true", id_col: str = "doc_id", te
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(block: pa.Table, known: pa.Table) -> pa.Table:
-        word, count = known["word"].to_numpy().view(np.uint64), known["c"].to_numpy()
+        word = np.concatenate([shared.value.frequent, known["word"].to_numpy().view(np.uint64)])
+        count = np.concatenate([shared.value.frequent_counts, known["c"].to_numpy()])
         order = np.argsort(word)
         found = score_texts(shared.value, [t.as_py() for t in block["text"]], word[order], count[order])
         n = pa.array(np.full(len(block), shared.value.train_tokens))
@@ -257,7 +273,7 @@ def likelihoods(docs: DataFrame, learn: str = "true", id_col: str = "doc_id", te
                         names=["id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     id_type = blocks.schema["id"].dataType.simpleString()
-    known = table.select("block", "word", "c")
+    known = in_blocks.where(~listed).select("block", "word").join(counts.select("word", "c"), "word")
     return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         score, f"id {id_type}, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

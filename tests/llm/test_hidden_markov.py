@@ -74,9 +74,25 @@ def test_training_takes_texts_whole_and_goes_on_until_it_settles(spark):
     rng = np.random.default_rng(5)
     texts = [" ".join(f"{'ab'[k // 40 % 2]}{rng.integers(30)}" for k in range(n)) for n in rng.integers(1, 900, 40)]
     h, ending, n = hidden_markov.tokens([t.encode() for t in texts])
-    guess = hidden_markov.first_guess(np.unique(h), [t.encode() for t in texts])
+    learning = spark.createDataFrame([(t.encode(),) for t in texts], "text binary")
+    guess = hidden_markov.first_guess(np.unique(h), hidden_markov.class_counts(np.unique(h), learning).collect())
     starts, moves, emits, _ = hidden_markov.expected_counts(guess, guess.classes(h, ending), n)
     assert np.allclose([starts.sum(), moves.sum(), emits.sum()], [len(n), (n - 1).sum(), n.sum()])
-    learning = spark.createDataFrame([(t.encode(),) for t in texts], "text binary")
     model, fit = hidden_markov.baum_welch(hidden_markov.settled(guess, learning), learning)
     assert hidden_markov.baum_welch(model, learning)[1] - fit < 2 * hidden_markov.SMALL_GAIN * abs(fit)
+
+
+def test_rare_words_keep_their_counts_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "BLOCK_BYTES", 20_000)  # far less than all texts
+    texts = [" ".join(["the", *(f"w{k}" for k in range(i % 7, 6000, 3 + i % 4))]) for i in range(12)] + ["", None, "the w1 w9999"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = [[*split(t or ""), None] for t in texts]
+    c = Counter(w for i, words in enumerate(found) if i not in (3, 14) for w in words)
+    assert len(c) > hidden_markov.FREQUENT
+    rows = hidden_markov.likelihoods(docs, "doc_id NOT IN (3, 14)").collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        words = found[r["id"]]
+        base = sum(math.log10((c[w] + 0.1) / (c.total() + 0.1 * (len(c) + 1))) for w in words)
+        assert math.isclose(r["base_score"], base, rel_tol=1e-9)
+        assert (r["n_tokens"], r["n_known"]) == (len(words), sum(c[w] > 0 for w in words))
