@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamkit.operators.scan import DEFAULT_BUCKET_ROWS, ordered_scan, range_buckets
+from streamkit.operators.scan import DEFAULT_BUCKET_ROWS, ordered_scan, scan_layout
 
 
 def rolling_max_first_fields(df: DataFrame, key: str, order: str, value: str, first_field: str,
@@ -24,8 +24,8 @@ def rolling_max_first_fields(df: DataFrame, key: str, order: str, value: str, fi
     This is what a keyed ``max(field)`` reports: only the aggregated field
     moves, the rest of the record stays that of the key's first arrival.
     """
-    b = bucket if bucket is not None else range_buckets(df, order, bucket_rows)
-    d = ordered_scan(df, [key], [order], b, running={
+    b, tasks = (bucket, None) if bucket is not None else scan_layout(df, order, bucket_rows)
+    d = ordered_scan(df, [key], [order], b, tasks=tasks, running={
         "max_" + value: ("max", value),
         "_first": ("min", F.struct(F.col(order), F.col(first_field))),
     })
@@ -36,10 +36,10 @@ def rolling_max_by(df: DataFrame, key: str, order: str, value: str, fields: Sequ
                    prefix: str = "best_", bucket_rows: int = DEFAULT_BUCKET_ROWS,
                    bucket: Column | None = None) -> DataFrame:
     """For every row, the whole record with the highest ``value`` so far; the earliest wins ties."""
-    b = bucket if bucket is not None else range_buckets(df, order, bucket_rows)
+    b, tasks = (bucket, None) if bucket is not None else scan_layout(df, order, bucket_rows)
     best = F.struct(F.col(value).alias("v"), (-F.col(order)).alias("neg_order"),
                     *[F.col(f).alias(f) for f in fields])
-    d = ordered_scan(df, [key], [order], b, running={"_best": ("max", best)})
+    d = ordered_scan(df, [key], [order], b, tasks=tasks, running={"_best": ("max", best)})
     return d.withColumns({prefix + f: F.col("_best." + f) for f in fields}).drop("_best")
 
 
@@ -47,21 +47,21 @@ def rolling_min(df: DataFrame, key: str, order: str, value: str, out: str,
                 bucket_rows: int = DEFAULT_BUCKET_ROWS,
                 bucket: Column | None = None) -> DataFrame:
     """Running minimum of ``value``; the row keeps its own other fields (a keyed reduce)."""
-    b = bucket if bucket is not None else range_buckets(df, order, bucket_rows)
-    return ordered_scan(df, [key], [order], b, running={out: ("min", value)})
+    b, tasks = (bucket, None) if bucket is not None else scan_layout(df, order, bucket_rows)
+    return ordered_scan(df, [key], [order], b, tasks=tasks, running={out: ("min", value)})
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: str, out: str = "cnt",
                   bucket_rows: int = DEFAULT_BUCKET_ROWS,
                   bucket: Column | None = None) -> DataFrame:
     """1, 2, 3, ... per key in ``order``; with no keys, a count over the whole table."""
-    b = bucket if bucket is not None else range_buckets(df, order, bucket_rows)
-    return ordered_scan(df, list(keys), [order], b, running={out: ("count", F.lit(1))})
+    b, tasks = (bucket, None) if bucket is not None else scan_layout(df, order, bucket_rows)
+    return ordered_scan(df, list(keys), [order], b, tasks=tasks, running={out: ("count", F.lit(1))})
 
 
 def with_previous(df: DataFrame, key: str, order: str, cols: dict[str, str],
                   bucket_rows: int = DEFAULT_BUCKET_ROWS,
                   bucket: Column | None = None) -> DataFrame:
     """Add the previous row's values per key (``{out: col}``), null on a key's first row."""
-    b = bucket if bucket is not None else range_buckets(df, order, bucket_rows)
-    return ordered_scan(df, [key], [order], b, lags=cols)
+    b, tasks = (bucket, None) if bucket is not None else scan_layout(df, order, bucket_rows)
+    return ordered_scan(df, [key], [order], b, tasks=tasks, lags=cols)

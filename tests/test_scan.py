@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from streamkit.operators.rolling import running_count
 from streamkit.operators.scan import fixed_buckets, ordered_scan, range_buckets
 
 
@@ -104,3 +105,12 @@ def test_one_outlier_leaves_buckets_even(spark):
     df = spark.range(8000).select(F.when(F.col("id") == 17, 1547690000000).otherwise(1547690000 + F.col("id")).alias("ts"))
     sizes = [r["count"] for r in df.groupBy(range_buckets(df, "ts", 1000).alias("b")).count().collect()]
     assert len(sizes) == 8 and max(sizes) < 1100
+
+
+def test_large_tables_give_each_task_about_a_bucket(spark):
+    """Rows that compress well would otherwise end up in few tasks."""
+    rows = spark.range(20_000).selectExpr("id AS seq", "concat('s', id % 50) AS sensor", "1.0D AS temperature")
+    counted = running_count(rows, ["sensor"], "seq", bucket_rows=1000).withColumn("task", F.spark_partition_id())
+    per_task = [r["count"] for r in counted.groupBy("task").count().collect()]
+    assert sum(per_task) == 20_000 and max(per_task) <= 3000
+    assert counted.where("cnt <> floor(seq / 50) + 1").count() == 0
