@@ -13,15 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamkit.operators.scan import DEFAULT_BUCKET_ROWS, ordered_scan, range_buckets
+from streamkit.operators.scan import DEFAULT_BUCKET_ROWS, ordered_scan, scan_layout
 
 
 def number_rows(df: DataFrame, key: str, order: str, out: str = "n",
                 bucket_rows: int = DEFAULT_BUCKET_ROWS,
                 bucket: Column | None = None) -> DataFrame:
     """Number each key's rows 1, 2, 3, ... in ``order``."""
-    b = bucket if bucket is not None else range_buckets(df, order, bucket_rows)
-    return ordered_scan(df, [key], [order], b, running={out: ("count", F.lit(1))})
+    b, tasks = (bucket, None) if bucket is not None else scan_layout(df, order, bucket_rows)
+    return ordered_scan(df, [key], [order], b, tasks=tasks, running={out: ("count", F.lit(1))})
 
 
 def sliding_count_mean(df: DataFrame, key: str, order: str, value: str, size: int, slide: int,
