@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamkit.operators.expiry import expirations
-from streamkit.operators.scan import DEFAULT_BUCKET_ROWS, ordered_scan, range_buckets
+from streamkit.operators.scan import DEFAULT_BUCKET_ROWS, ordered_scan, scan_layout
 
 
 def jump_alerts(df: DataFrame, key: str, order: str, value: str, threshold: float,
@@ -23,8 +23,8 @@ def jump_alerts(df: DataFrame, key: str, order: str, value: str, threshold: floa
 
     Adds ``previous`` and ``current``; a key's first row never alerts.
     """
-    b = bucket if bucket is not None else range_buckets(df, order, bucket_rows)
-    d = ordered_scan(df, [key], [order], b, lags={"previous": value})
+    b, tasks = (bucket, None) if bucket is not None else scan_layout(df, order, bucket_rows)
+    d = ordered_scan(df, [key], [order], b, tasks=tasks, lags={"previous": value})
     return (d.filter(F.abs(F.col(value) - F.col("previous")) >= F.lit(threshold))
             .withColumn("current", F.col(value)))
 
@@ -44,11 +44,11 @@ def rising_alerts(df: DataFrame, key: str, order: str, time_col: str, value: str
     """
     base = df.select(F.col(key).alias("key"), F.col(order).alias("order"),
                      F.col(time_col).alias("time"), F.col(value).alias("value"))
-    b = bucket if bucket is not None else range_buckets(base, "order", bucket_rows)
-    rows = ordered_scan(base, ["key"], ["order"], b, lags={"previous": "value"},
+    b, tasks = (bucket, None) if bucket is not None else scan_layout(base, "order", bucket_rows)
+    rows = ordered_scan(base, ["key"], ["order"], b, tasks=tasks, lags={"previous": "value"},
                         running_before={"latest": ("max", "time")})
     clears = F.col("previous").isNull() | (F.col("value") < F.col("previous"))
-    fired, pending = expirations(rows.withColumn("clears", clears), interval, b)
+    fired, pending = expirations(rows.withColumn("clears", clears), interval, b, tasks=tasks)
     return fired.unionByName(pending).select(F.col("key").alias("sensor_id"),
                                              (F.col("deadline") - interval).alias("armed_at"),
                                              F.col("deadline").alias("fired_at"))

@@ -98,16 +98,18 @@ _TIMER = {"key": pa.string(), "setter": pa.int64(), "deadline": pa.int64()}
 
 
 def expirations(rows: DataFrame, interval: int, bucket: Column, before: DataFrame | None = None, *,
-                by: Sequence[str] = ("order",)) -> tuple[DataFrame, DataFrame]:
+                by: Sequence[str] = ("order",), tasks: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Expired timers and the ones left open, each as ``key``, ``setter`` and ``deadline``.
 
     ``rows`` holds ``key``, ``order``, ``time``, ``clears`` and ``latest``, the key's highest time before the
     row (null if there is none).  They are taken in the order of the columns ``by``, in which ``bucket`` never
     falls.  ``setter`` is the ``order`` of the row that set the timer.  ``before`` holds timers
     that earlier rows left open; their deadlines lie at most ``interval`` after the first row.
+    ``tasks`` says how many tasks share the blocks; without it Spark decides.
     """
     block = ["key", "block"]
-    dealt = rows.withColumn("block", bucket).select(*block, "time", "order", "clears", "latest").repartition(*block)
+    dealt = rows.withColumn("block", bucket).select(*block, "time", "order", "clears", "latest")
+    dealt = dealt.repartition(tasks, *block) if tasks else dealt.repartition(*block)
 
     def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = ((k, b, up_to, *(left or (None, None)), stays) for (k, b), g in _groups(batches)
