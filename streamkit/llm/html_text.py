@@ -1,15 +1,17 @@
 """Main text of web pages by wrappers learned from each host's own pages.
 
-A page with an article or main element gives the text in there, whatever other pages of its
-host look like.  Menus, notices, adverts, forms and comments are left out.
-
-Other pages of a host come from a few templates.  Such a page is read as a stream of text
+The pages of a host come from a few templates.  A page is read as a stream of text
 slots, each named by the block elements around it; slots that follow themselves, alone or as
 a group, are one repeated slot or group.  Streams of a host are aligned one after the other
 with the wrapper so far, and slots missing on either side become optional.  The result is a
-regular expression without alternatives that matches every such page.  It gives each text a
+regular expression without alternatives that matches every page.  It gives each text a
 place, and texts that all pages with that place share belong to the template and are left out.
 
+Menus, notices, adverts, forms and comments are no slots.  A page with an article or main
+element has slots only in there, whatever other pages of its host look like.  Texts that its
+template shares are left out around the article's own text; between its parts, and as its
+opening heading, they belong to the article.
+
 Distinct streams of a host are dealt to groups, whose wrappers are then merged, so no task
 holds all streams of a large host.
 """
@@ -45,6 +47,7 @@ LINK_TARGETS = set("h1 h2 h3 h4 h5 h6 section p li dt dd table tr th td pre figu
 ENDED_BY = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
             "td": (("td", "th"), ("table",)), "th": (("td", "th"), ("table",)), "tr": (("tr",), ("table",)),
             "tbody": (("thead", "tbody"), ("table",)), "tfoot": (("thead", "tbody"), ("table",))}
+HEADING = re.compile(r"(?:^|/)h[1-6](?:\.[^/]*)?$")
 #: Groups that a host's distinct streams are dealt to before their wrappers are merged.
 PARTS = 256
 #: Stands among an element's names if its whole id or role is "main"; words of longer names, as in "main-title", don't count.
@@ -197,10 +200,20 @@ def digest(text: str) -> int:
     return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def _without_main(html: str) -> list[tuple[str, str]]:
-    """The blocks that may be text of a page without an article or main element; none for other pages."""
+def text_slots(html: str) -> tuple[list[tuple[str, str]], bool]:
+    """The blocks that may be a page's text, and whether they lie in an article or main element."""
     blocks = slots(html)
-    return [] if main_slots(p for p, _ in blocks) else [(p, t) for p, t in blocks if not outside(p)]
+    main = main_slots(p for p, _ in blocks)
+    return [(p, t) for p, t in blocks if (p in main if main else not outside(p))], bool(main)
+
+
+def own_text(blocks: list[tuple[str, str]], shared: list[bool], in_main: bool) -> list[str]:
+    """The texts of a page without those that its template gives, which are ``shared``."""
+    if in_main and not all(shared):
+        first = next(i for i, (path, _) in enumerate(blocks) if not shared[i] or HEADING.search(path))
+        last = max(i for i, s in enumerate(shared) if not s)
+        return [t for _, t in blocks[first:last + 1]]
+    return [t for (_, t), s in zip(blocks, shared) if in_main or not s]
 
 
 def _places(wrapper: list[str], blocks: list[tuple[str, str]]) -> list[int]:
@@ -211,7 +224,7 @@ def _places(wrapper: list[str], blocks: list[tuple[str, str]]) -> list[int]:
 
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
-        found = {(host, tuple(folded(_without_main(html.as_py())))) for host, html in zip(b["host"].to_pylist(), b["html"])}
+        found = {(host, tuple(folded(text_slots(html.as_py())[0]))) for host, html in zip(b["host"].to_pylist(), b["html"])}
         found = [(host, stream) for host, stream in found if stream]
         yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in found], pa.string()), pa.array([s for _, s in found], pa.list_(pa.string()))],
                                          ["host", "slots"])
@@ -227,7 +240,7 @@ def _wrapper(rows: pa.Table) -> pa.Table:
 
 
 def host_wrappers(rows: DataFrame) -> DataFrame:
-    """``host`` and the ``slots`` of its wrapper, for hosts that have pages without an article or main element."""
+    """``host`` and the ``slots`` of its wrapper, for hosts that have pages with text."""
     schema = "host string, slots array<string>"
     parts = (rows.select("host", "html").mapInArrow(_streams, schema).distinct().withColumn("part", F.pmod(F.xxhash64("slots"), F.lit(PARTS)))
              .groupBy("host", "part").applyInArrow(_wrapper, schema))
@@ -235,11 +248,11 @@ def host_wrappers(rows: DataFrame) -> DataFrame:
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts of each page without an article or main element, as digests with their places in the wrapper."""
+    """The texts of each page, as digests with their places in the wrapper."""
     for b in batches:
         found = []
         for host, url, html, wrapper in zip(b["host"].to_pylist(), b["url"].to_pylist(), b["html"], b["slots"].to_pylist()):
-            blocks = _without_main(html.as_py())
+            blocks, _ = text_slots(html.as_py())
             if blocks:
                 page, source = digest("\n".join(t for _, t in blocks)), digest(f"{url}\n{blocks[0][1]}")
                 found += {(host, place, digest(t), page, source) for place, (_, t) in zip(_places(wrapper, blocks), blocks)}
@@ -263,13 +276,10 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         texts = []
         for html, wrapper, repeated in zip(b["html"], b["slots"].to_pylist(), b["repeated"].to_pylist()):
-            blocks = slots(html.as_py())
-            main = main_slots(p for p, _ in blocks)
-            blocks = [(p, t) for p, t in blocks if (p in main if main else not outside(p))]
-            if repeated and not main:
-                template = {(r["place"], r["text"]) for r in repeated}
-                blocks = [block for place, block in zip(_places(wrapper, blocks), blocks) if (place, digest(block[1])) not in template]
-            texts.append("\n".join(t for _, t in blocks))
+            blocks, in_main = text_slots(html.as_py())
+            template = {(r["place"], r["text"]) for r in repeated or ()}
+            shared = [(place, digest(t)) in template for place, (_, t) in zip(_places(wrapper, blocks), blocks)] if template else [False] * len(blocks)
+            texts.append("\n".join(own_text(blocks, shared, in_main)))
         yield pa.RecordBatch.from_arrays([b["id"], b["url"], pa.array(texts, pa.string())], ["id", "url", "text"])
 
 

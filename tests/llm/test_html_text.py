@@ -78,6 +78,18 @@ def test_place_in_the_wrapper_tells_template_text_from_text(spark):
     assert got == {i: f"T{i}\nstory {i}" for i in range(3)} | {3: "T3\n3", 4: "T4\n4", 5: "T5\nNews"}
 
 
+def test_wrappers_tell_notices_in_an_article_from_its_text(spark):
+    # Made-up posts whose article element also holds lines that the template gives.
+    post = ("<article><p>Free edition</p><h1>Guide</h1><p>About {i}</p><h2>Returns</h2><p>Value {i}</p>"
+            "<div><p>Thanks for reading</p></div></article>")
+    rows = [(i, f"http://a.example/{i}", post.replace("{i}", str(i))) for i in range(4)]
+    rows += [(i, f"http://b.example/{i}", post.replace("{i}", str(i))) for i in (4, 5)]  # too few pages to learn from
+    rows += [(i, "http://c.example/", "<main><p>Same</p></main>") for i in (6, 7, 8)]
+    got = {r["id"]: r["text"] for r in html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Guide\nAbout {i}\nReturns\nValue {i}" for i in range(4)} | {
+        i: f"Free edition\nGuide\nAbout {i}\nReturns\nValue {i}\nThanks for reading" for i in (4, 5)} | dict.fromkeys((6, 7, 8), "Same")
+
+
 def test_headings_keep_their_text_whatever_their_ids():
     page = "<article><h1>Guide</h1><h2 id='search-syntax'>Search syntax</h2><p>Body</p><section id=form-fields data-id=ad><p>Fields</p></section>{}</article>"
     blocks = html_text.slots(page.format("<section id=comments><p>Nice!</p></section><div id=ad-1>Buy</div>"))
