@@ -92,14 +92,15 @@ def expected_counts(model: Model, classes: np.ndarray, lengths: np.ndarray) -> t
         last = max(first + 1, int(np.searchsorted(ends, ends[first] - lengths[order[first]] + TOKENS_AT_ONCE)))
         seqs = chains.layout(lengths[order[first:last]])
         part = classes[np.arange(seqs.lengths.sum()) + np.repeat(begins[order[first:last]] - seqs.starts, seqs.lengths)]
-        weights = model.emit[part]
-        alpha, scale = chains.forward(weights, seqs, model.start, model.move)
-        marginal, m = chains.backward(weights, seqs, model.move, alpha, scale)
+        part = part[seqs.order]
+        weights = model.emit.T[:, part]
+        alpha, scale = chains.forward_steps(weights, seqs, model.start, model.move)
+        marginal, m = chains.backward_steps(weights, seqs, model.move, alpha, scale)
         fit += float(np.log(scale).sum())
-        starts += marginal[seqs.starts].sum(0)
+        starts += marginal[:, :last - first].sum(1)
         moves += m
         for s in range(STATES):
-            emits[:, s] += np.bincount(part, marginal[:, s], minlength=len(emits))
+            emits[:, s] += np.bincount(part, marginal[s], minlength=len(emits))
         first = last
     return starts, moves, emits, fit
 
@@ -213,7 +214,8 @@ def score_texts(model: Model, texts: list[bytes], word: np.ndarray, count: np.nd
         c = count[np.searchsorted(word, h)]
         classes = model.classes(h, ending)
         seqs = chains.layout(n)
-        _, scale = chains.forward(model.emit[classes], seqs, model.start, model.move)
+        scale = np.empty(len(classes))
+        scale[seqs.order] = chains.forward_steps(model.emit.T[:, classes[seqs.order]], seqs, model.start, model.move)[1]
         shared = classes >= FREQUENT
         within = np.where(shared, (c + UNSEEN) / (model.class_tokens[classes] + UNSEEN * (model.class_words[classes] + 1)), 1)
         base = np.log10((c + UNSEEN) / (n_all + UNSEEN * (v_all + 1)))

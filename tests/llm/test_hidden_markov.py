@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from streamkit.llm import hidden_markov, word_hashes
+from streamkit.llm import chains, hidden_markov, word_hashes
 
 
 def split(text: str) -> list[str]:
@@ -59,6 +59,20 @@ def test_likelihood_is_the_sum_over_state_paths():
     assert np.allclose(score, np.log10([p.sum(), (model.start * emit[4]).sum()]))
 
 
+def test_recursions_by_step_agree_with_those_by_position():
+    rng = np.random.default_rng(3)
+    seqs = chains.layout([4, 0, 1, 7, 4])
+    weights, start, move = rng.random((16, 3)), rng.random(3), rng.random((3, 3))
+    assert sorted(seqs.order) == list(range(16)) and seqs.order[:4].tolist() == [5, 0, 12, 4]
+    alpha, scale = chains.forward(weights, seqs, start, move)
+    by_step = chains.forward_steps(weights.T[:, seqs.order], seqs, start, move)
+    assert np.allclose(by_step[0], alpha[seqs.order].T) and np.allclose(by_step[1], scale[seqs.order])
+    marginal, moves = chains.backward(weights, seqs, move, alpha, scale)
+    by_step = chains.backward_steps(weights.T[:, seqs.order], seqs, move, *by_step)
+    assert np.allclose(by_step[0], marginal[seqs.order].T) and np.allclose(by_step[1], moves)
+    assert np.allclose(marginal.sum(1), 1) and np.isclose(moves.sum(), 3 + 6 + 3)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 1), (1, "", 1), (None, "a " * 50_000, None), (None, "a " * 50_000, None)],
                                  "doc_id long, text string, block int")
