@@ -115,6 +115,7 @@ def window_completeness(size: int, delay: int, lateness: int) -> Job:
         cells = (state["cells"].withColumn("again", F.lit(0)).unionByName(fresh.withColumn("again", F.col("late")))
                  .groupBy(*key).agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late"),
                                     F.min("coldest").alias("coldest"), F.sum("again").alias("again")))
+        cells = written(cells, "cells")  # read for the windows that fire and for the state
         fires = (F.col("window_end") <= F.lit(after)) & ((F.col("again") > 0) | (F.col("window_end") > F.lit(
             -FOREVER if before is None else before)))
         lost = dropped.groupBy(*key).agg(F.count("*").alias("dropped"))
