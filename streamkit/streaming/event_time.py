@@ -217,14 +217,16 @@ def _frames(rows: DataFrame, state: Tables, seconds: int, preceding: int) -> Dat
     fresh = rows.withColumn("new", F.lit(True))
     near = fresh.unionByName(state["tail"].withColumn("new", F.lit(False)))
     key = ["sensor_id", "ts", "temperature"]
-    by_range = over_range(near, *key, seconds, round_places=1).where("new").select(
-        "seq", F.col("cnt").alias("range_cnt"), F.col("avg_temperature").alias("range_avg"))
-    by_rows = over_rows(near, key[0], ["ts", "seq"], key[2], preceding, ["seq", "new"]).where("new").select(
-        "seq", F.col("cnt").alias("rows_cnt"), F.col("avg_temperature").alias("rows_avg"))
-    so_far = ordered_scan(rows, ["sensor_id"], ["ts"], buckets_from_range("ts", column_ranges(rows, ["ts"])["ts"]), peers=True, running={
+    measured = column_ranges(near, ["ts"])["ts"]
+    bucket = buckets_from_range("ts", measured)
+    framed = over_rows(near, key[0], ["ts", "seq"], key[2], preceding, ["ts", "seq", "temperature", "new"], bucket=bucket)
+    framed = framed.withColumnsRenamed({"cnt": "rows_cnt", "avg_temperature": "rows_avg"})
+    framed = over_range(framed, *key, seconds, round_places=1, time_range=measured).where("new")
+    framed = written(framed.withColumnsRenamed({"cnt": "range_cnt", "avg_temperature": "range_avg"}), "framed")
+    so_far = ordered_scan(framed, ["sensor_id"], ["ts"], bucket, peers=True, running={
         "n": ("count", F.lit(1)), "s": ("sum", "temperature"), "k": ("count", "temperature")})
     plus = lambda new, old: F.coalesce(new, F.lit(0)) + F.coalesce(old, F.lit(0))
-    return (so_far.join(state["totals"], "sensor_id", "left").join(by_range, "seq").join(by_rows, "seq")
+    return (so_far.join(state["totals"], "sensor_id", "left")
             .select("seq", "sensor_id", "ts", "range_cnt", "range_avg", "rows_cnt", "rows_avg", plus("n", "cnt").alias("all_cnt"),
                     F.try_divide(plus("s", "total"), plus("k", "known")).alias("all_avg")))
 
