@@ -37,9 +37,12 @@ def decontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document that decode to its text again."""
+    """Token ids of each document that decode to its text again.
+
+    The ids are stored before they are decoded, so that a task needs memory for one of the two at a time.
+    """
     ranks = byte_bpe.ranks_file()
-    rows = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, ranks), ranks)
+    rows = byte_bpe.decode_tokens(written(byte_bpe.encode_texts(docs, ranks), "tokens"), ranks)
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return rows.select("doc_id", "lang", "source", F.size("tokens").cast("long").alias("n_tokens"), "tokens",
                        exact.alias("round_trip"))

@@ -25,6 +25,8 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_CHARS = 4096
 LEAF_TOKENS = 65_536
+#: Rows whose token ids a task holds at a time; Spark sends it thousands at once.
+ROWS_AT_ONCE = 256
 
 
 class ByteBpe:
@@ -76,6 +78,27 @@ class ByteBpe:
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
 
+def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, at most ``ROWS_AT_ONCE`` together."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
+def with_tokens(codec: ByteBpe, batches: Iterator[pa.RecordBatch], text_col: str, tokens_col: str) -> Iterator[pa.RecordBatch]:
+    for batch in in_pieces(batches):
+        ids = [codec.encode(t.as_py() or "") for t in batch[text_col]]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        flat = np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32)
+        yield _with(batch, tokens_col, pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)))
+
+
+def with_bytes(codec: ByteBpe, batches: Iterator[pa.RecordBatch], tokens_col: str, bytes_col: str) -> Iterator[pa.RecordBatch]:
+    for batch in in_pieces(batches):
+        texts = [codec.decode(t.values.to_numpy().tolist() if t.is_valid else []) for t in batch[tokens_col]]
+        yield _with(batch, bytes_col, pa.array(texts, pa.binary()))
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", tokens_col: str = "tokens") -> DataFrame:
     """``docs`` with the token ids of each text in ``tokens_col``, which replaces a column of that name.
 
@@ -86,12 +109,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", token
     ranks = _ranks(docs.sparkSession, ranks_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = ByteBpe(ranks.value)
-        for batch in batches:
-            ids = [codec.encode(t.as_py() or "") for t in batch[text_col]]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            flat = np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32)
-            yield _with(batch, tokens_col, pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)))
+        yield from with_tokens(ByteBpe(ranks.value), batches, text_col, tokens_col)
 
     kept = docs.drop(tokens_col) if tokens_col != text_col else docs
     schema = kept.select("*", F.array(F.lit(0)).alias(tokens_col)).schema
@@ -103,10 +121,7 @@ def decode_tokens(rows: DataFrame, ranks_path: str, tokens_col: str = "tokens",
     ranks = _ranks(rows.sparkSession, ranks_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = ByteBpe(ranks.value)
-        for batch in batches:
-            texts = [codec.decode(t.values.to_numpy().tolist() if t.is_valid else []) for t in batch[tokens_col]]
-            yield _with(batch, bytes_col, pa.array(texts, pa.binary()))
+        yield from with_bytes(ByteBpe(ranks.value), batches, tokens_col, bytes_col)
 
     kept = rows.drop(bytes_col)
     return kept.mapInArrow(decode, kept.select("*", F.lit(b"").alias(bytes_col)).schema)

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -84,3 +85,14 @@ def test_nulls_repeats_clashing_columns_and_no_rows(spark):
     counts = token_counts.count_tokens(docs, vocabulary).collect()
     assert sorted(r["n_tokens"] for r in counts) == [0, 2, 2]
     assert token_counts.count_tokens(docs.limit(0), vocabulary).collect() == []
+
+
+def test_large_batches_are_encoded_and_decoded_in_pieces(small_leaves):
+    texts = [f"line {i} é" * (i % 3) for i in range(2 * byte_bpe.ROWS_AT_ONCE + 7)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    encoded = list(byte_bpe.with_tokens(small_leaves, iter([batch]), "text", "tokens"))
+    whole = pa.Table.from_batches(encoded).combine_chunks().to_batches()
+    decoded = list(byte_bpe.with_bytes(small_leaves, iter(whole), "tokens", "decoded"))
+    for pieces in (encoded, decoded):
+        assert [len(b) for b in pieces] == [byte_bpe.ROWS_AT_ONCE, byte_bpe.ROWS_AT_ONCE, 7]
+    assert [t.decode() for b in decoded for t in b["decoded"].to_pylist()] == texts
