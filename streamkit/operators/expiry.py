@@ -10,6 +10,8 @@ the timer it leaves.  The map has few entries: all deadlines that expire at the
 timer, and a block can only receive deadlines close to its start.  Following the maps from block
 to block takes one small table, and then every block knows its first timer and finds
 its expirations on its own.
+
+Most rows of a key that often clears decide nothing, and are left out before rows are walked one by one.
 """
 
 from __future__ import annotations
@@ -18,7 +20,9 @@ from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,6 +88,25 @@ def expired(rows: Iterable[tuple], timer: Timer, interval: int) -> Iterator[tupl
             timer = (time + interval, order)
 
 
+def decisive(batch: pa.RecordBatch, interval: int) -> pa.RecordBatch:
+    """The rows of ``batch`` that can let a timer expire or hand one on.
+
+    No timer outlives a clearing row, so between two of them rows matter only if they last for ``interval``.
+    The first and last such run of each block in the batch stay, as they may get a timer or leave one.
+    """
+    if not batch.num_rows:
+        return batch
+    same = [pc.equal(c[1:], c[:-1]).fill_null(False).to_numpy(zero_copy_only=False) for c in batch.columns[:2]]
+    opens = np.append(True, ~(same[0] & same[1]))
+    clears = batch.column("clears").fill_null(False).to_numpy(zero_copy_only=False)
+    runs = np.flatnonzero(opens | np.append(True, clears[:-1]))
+    time = batch.column("time").to_numpy()
+    lasts = (np.maximum.reduceat(time, runs) - time[runs]).view(np.uint64)  # any two times differ by less than 2^64
+    first = opens[runs]
+    keep = (lasts >= interval) | first | np.append(first[1:], True)
+    return batch.filter(pa.array(np.repeat(keep, np.diff(runs, append=len(time)))))
+
+
 def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
     """Consecutive rows with equal values in the first two columns, also across batches."""
     return groupby((r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))), itemgetter(0, 1))
@@ -112,7 +135,7 @@ def expirations(rows: DataFrame, interval: int, bucket: Column, before: DataFram
     dealt = dealt.repartition(tasks, *block) if tasks else dealt.repartition(*block)
 
     def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = ((k, b, up_to, *(left or (None, None)), stays) for (k, b), g in _groups(batches)
+        found = ((k, b, up_to, *(left or (None, None)), stays) for (k, b), g in _groups(decisive(r, interval) for r in batches)
                  for up_to, left, stays in summary((r[2:] for r in g), interval))
         return _batches(found, {"key": pa.string(), "block": pa.int64(), "up_to": pa.int64(), "deadline": pa.int64(),
                                 "setter": pa.int64(), "stays": pa.bool_()})
@@ -141,7 +164,7 @@ def expirations(rows: DataFrame, interval: int, bucket: Column, before: DataFram
 
     def expiring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def timers() -> Iterator[tuple]:
-            for (key, _), g in _groups(batches):
+            for (key, _), g in _groups(decisive(r, interval) for r in batches):
                 head = next(g)
                 timer = (head[6], head[5]) if head[6] is not None else None
                 for deadline, setter in expired((r[2:5] for r in chain([head], g)), timer, interval):

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from streamkit.operators.expiry import expirations, expired, follow, summary
+from streamkit.operators.expiry import decisive, expirations, expired, follow, summary
 from tests import models
 
 
@@ -32,6 +33,35 @@ def test_maps_of_blocks_lead_to_the_same_timers():
         assert got == list(expired((r[:3] for r in rows), None, 10))
 
 
+def _thinned(rows, cuts):
+    # The rows as they come from batches that end at ``cuts``, in the middle of blocks of 40 rows.
+    for a, b in zip([0, *cuts], [*cuts, len(rows)]):
+        part = rows[a:b]
+        columns = [["s"] * len(part), [r[1] // 40 for r in part], *map(list, zip(*part))]
+        types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()]
+        batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                           ["key", "block", "time", "order", "clears", "latest"])
+        yield from zip(*(c.to_pylist() for c in decisive(batch, 10).columns))
+
+
+def test_rows_left_out_decide_nothing():
+    rng = random.Random(4)
+    for case in range(300):
+        rows = [(t, o, c or rng.random() < case / 400, latest) for t, o, c, latest in _rows(rng, 120, steady=case % 5 == 0)]
+        kept = list(_thinned(rows, sorted(rng.sample(range(1, 120), 3))))
+        timer = None
+        for block in range(3):
+            whole, thin = rows[40 * block:40 * block + 40], [r[2:] for r in kept if r[1] == block]
+            assert sorted(summary(thin, 10), key=str) == sorted(summary(whole, 10), key=str)
+            assert list(expired((r[:3] for r in thin), timer, 10)) == list(expired((r[:3] for r in whole), timer, 10))
+            timer = follow(timer, sorted(summary(whole, 10), key=lambda m: m[0]))
+
+
+def test_few_rows_of_a_falling_sensor_are_walked():
+    rows = [(i, i, i % 3 == 0, None) for i in range(40)]
+    assert len(list(_thinned(rows, []))) < 10
+
+
 def test_a_steady_sensor_is_spread(spark):
     # Made-up readings of one sensor that reports every second and never falls.
     n = 20_000
