@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamkit.operators.scan import buckets_from_range, column_ranges, ordered_scan
+from streamkit.session import written
 from streamkit.streaming.batches import read_batches
 from streamkit.streaming.steps import Tables, latest_state, run_steps
 
@@ -71,7 +72,7 @@ def judge(batch: DataFrame, state: Tables) -> tuple[Tables, Tables]:
     read_to, changed_to = clocks.first()
 
     limits = state["limits"].unionByName(changes)
-    pairs = _with_previous(readings, state["last"]).unionByName(state["waiting"])
+    pairs = written(_with_previous(readings, state["last"]).unionByName(state["waiting"]), "pairs")  # read for alerts and state
     # Another change may still come at the very time of the latest one.
     ready = F.coalesce(F.col("at") < F.lit(changed_to).cast("long"), F.lit(False))
 

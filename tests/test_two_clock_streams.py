@@ -93,3 +93,13 @@ def test_live_limits_whichever_stream_runs_ahead(spark, seed, turns):
     want = _jumps(rows, changes)
     assert _plain(live_limits.all_jumps(spark, f"{top}/out").collect()) == want
     assert len({w[4] for w in want}) > 2
+
+
+def test_readings_are_put_in_order_once_a_batch(spark, capsys):
+    rows = _readings(0)
+    batch = live_limits.both_streams(spark.createDataFrame(rows, READINGS_SCHEMA),
+                                     spark.createDataFrame(_changes(0, [r[4] for r in rows[:40]]), LIMITS_SCHEMA))
+    _, state = live_limits.judge(batch, {name: spark.createDataFrame([], schema) for name, schema in live_limits.STATE.items()})
+    assert state["waiting"].count() > 0
+    state["waiting"].explain()
+    assert "Window" not in capsys.readouterr().out
