@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamkit.operators.parse import DECIMAL_PATTERN, TRIM_PATTERN, TS_PATTERN
-from streamkit.sources.lines import number_lines, split_lines
+from streamkit.sources.lines import number_lines, split_lines, stream_lines
 
 #: Names that the reader adds itself.
 RESERVED = ("file_name", "split", "line_no", "value", "ok")
@@ -94,7 +94,7 @@ class FileTable:
         Rows that don't fit have ``ok`` false.  :meth:`rows` numbers and filters a micro-batch.
         """
         self.check(spark)
-        return self.typed(split_lines(spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger), folder))
+        return self.typed(stream_lines(spark, folder, max_files_per_trigger))
 
 
 #: Sensor files; times beyond the years 1 to 9999 have no timestamp.

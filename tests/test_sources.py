@@ -78,6 +78,20 @@ def test_declared_table_reads_alike_as_table_and_stream(spark, small_splits):
     assert "EventTimeWatermark" in stream._jdf.queryExecution().logical().toString()
 
 
+def test_many_folders_are_listed_in_few_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="folders-")
+    for i in range(50):
+        os.mkdir(f"{folder}/{i}")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "folders of a stream")
+    SENSOR_FILES.stream(spark, folder)
+    context.setJobGroup("other", "")
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= context.defaultParallelism
+
+
 @pytest.mark.parametrize("table", [
     FileTable({}), FileTable({"id": "text"}), FileTable({"value": "string"}), FileTable({"a": "string"}, {"a": "1"}),
     FileTable({"a": "bigint"}, {"b": "no_such(a)"}), FileTable({"a": "bigint"}, {"b": "a +"}),
